@@ -14,17 +14,6 @@ from pyspark.sql import functions as F
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
-# Words are compared position by position through 5-bit letter codes packed
-# into 64-bit integers: 12 characters per block, 3 blocks.  Longer words fall
-# back to a LIKE comparison.
-CODE_BITS = 5
-CHARS_PER_BLOCK = 12
-N_BLOCKS = 3
-MAX_PACKED_LEN = CHARS_PER_BLOCK * N_BLOCKS
-# Code of a character that is not an ASCII letter; letters are 1 to 26.
-OTHER_CODE = 31
-
-
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -98,54 +87,6 @@ def has_bit(bits: str | Column, i: int) -> Column:
     return F.shiftright(col_(bits), i).bitwiseAND(F.lit(1)).cast("long")
 
 
-def _char_at(u: Column, pos: int) -> Column:
-    return F.substring(u, pos + 1, 1)
-
-
-def word_codes(upper_word: str | Column) -> list[Column]:
-    """Packed 5-bit codes of an upper-cased word, one long per block.
-
-    A-Z become 1 to 26, any other character 31 and missing positions 0.
-    """
-    u = col_(upper_word)
-    blocks = []
-    for b in range(N_BLOCKS):
-        acc = F.lit(0).cast("long")
-        for j in range(CHARS_PER_BLOCK):
-            ch = _char_at(u, b * CHARS_PER_BLOCK + j)
-            code = (
-                F.when(ch == "", F.lit(0))
-                .when((ch >= "A") & (ch <= "Z"), F.ascii(ch) - 64)
-                .otherwise(F.lit(OTHER_CODE))
-                .cast("long")
-            )
-            acc = acc.bitwiseOR(F.shiftleft(code, CODE_BITS * j))
-        blocks.append(acc)
-    return blocks
-
-
-def mask_codes(mask: str | Column) -> tuple[list[Column], list[Column]]:
-    """Packed (values, care bits) of a mask where '_' is a wildcard.
-
-    A word with codes ``w`` fits the mask when ``w & care == value`` in every block.
-    """
-    m = col_(mask)
-    values, cares = [], []
-    for b in range(N_BLOCKS):
-        val = F.lit(0).cast("long")
-        care = F.lit(0).cast("long")
-        for j in range(CHARS_PER_BLOCK):
-            ch = _char_at(m, b * CHARS_PER_BLOCK + j)
-            is_letter = (ch >= "A") & (ch <= "Z") & (F.length(ch) == 1)
-            code = F.when(is_letter, F.ascii(ch) - 64).otherwise(F.lit(0)).cast("long")
-            mark = F.when(is_letter, F.lit(OTHER_CODE)).otherwise(F.lit(0)).cast("long")
-            val = val.bitwiseOR(F.shiftleft(code, CODE_BITS * j))
-            care = care.bitwiseOR(F.shiftleft(mark, CODE_BITS * j))
-        values.append(val)
-        cares.append(care)
-    return values, cares
-
-
 def md5_prefix_int(text: Column) -> Column:
     """Integer value of the first 15 hex digits of the MD5 of a text."""
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")

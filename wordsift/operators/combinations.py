@@ -111,20 +111,27 @@ def survivor_counts(lexicon: DataFrame, k: int, min_words: int = 2) -> DataFrame
 def winning_sets(lexicon: DataFrame, k: int = 5, max_left: int = 1) -> DataFrame:
     """(set, len) pairs whose set leaves at most ``max_left`` words of the length (zero included)."""
     spark = lexicon.sparkSession
-    sizes = lexicon.groupBy(F.length("word").alias("len")).agg(F.count(F.lit(1)).alias("n_words"))
     set_cols = [f"l{j + 1}" for j in range(k)]
     trivial_max = min(1, max_left)
     counted = survivor_counts(lexicon, k, trivial_max + 1).filter(F.col("n_left") <= max_left)
-    # Lengths with at most one word (or none, when max_left is 0): every set
-    # qualifies.  There are at most as many lengths as characters in the longest word.
-    small = [(r.len, r.n_words) for r in sizes.filter(F.col("n_words") <= trivial_max).collect()]
-    small_arr = F.array(*[F.struct(F.lit(n).alias("len"), F.lit(c).alias("n_words")) for n, c in small]) if small else None
-    trivial = letter_sets(spark, k).drop("set_bits")
-    if small_arr is None:
-        trivial = trivial.limit(0).withColumn("len", F.lit(0)).withColumn("n_left", F.lit(0).cast("long"))
+    # Lengths with a single word (when max_left allows it): every set
+    # qualifies, leaving the word unless the set hits one of its letters.
+    # There are at most as many such lengths as characters in the longest word.
+    singles = (
+        lexicon.select(F.length("word").alias("len"), letter_bits(F.col("word")).alias("bits"))
+        .groupBy("len").agg(F.count(F.lit(1)).alias("n"), F.max("bits").alias("bits"))
+        .filter(F.col("n") <= trivial_max)
+        .collect()
+    )
+    trivial = letter_sets(spark, k)
+    if not singles:
+        trivial = trivial.limit(0).select(*set_cols, F.lit(0).alias("len"), F.lit(0).cast("long").alias("n_left"))
     else:
-        trivial = trivial.withColumn("_s", F.explode(small_arr)).select(
-            *set_cols, F.col("_s.len").alias("len"), F.col("_s.n_words").cast("long").alias("n_left")
+        arr = F.array(*[F.struct(F.lit(r.len).alias("len"), F.lit(r.bits).cast("long").alias("bits")) for r in singles])
+        trivial = trivial.withColumn("_s", F.explode(arr)).select(
+            *set_cols,
+            F.col("_s.len").alias("len"),
+            F.when(F.col("set_bits").bitwiseAND(F.col("_s.bits")) != 0, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("n_left"),
         )
     return counted.select(*set_cols, "len", "n_left").unionByName(trivial).select(
         *set_cols, F.col("len").cast("int").alias("len"), "n_left"

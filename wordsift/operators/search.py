@@ -2,10 +2,10 @@
 
 A round's mask is a wildcard pattern over words of its length; missed letters
 rule words out.  The match is an equi-join on length with a residual test that
-is pure 64-bit arithmetic: every word carries its letter set (26 bits) and its
-characters packed as 5-bit codes, and every mask the same codes plus a "care"
-mask, so no regex is compiled per pair.  Words longer than the packed width
-fall back to LIKE.
+starts with 64-bit arithmetic: every word carries its letter set (26 bits) and
+every round the set of its missed letters and of the letters its mask shows.
+Only pairs that pass both bit tests reach LIKE, and since all words of a length
+meet one round in a row, LIKE reuses the round's compiled pattern.
 
 The lexicon side is broadcast when a count shows it is small enough; beyond
 that both sides are salted so that one hot length (most words have four or
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.joins import BROADCAST_MAX_ROWS, fits_broadcast, salt_buckets, salted_sides
 from wordsift.functions.letters import (
-    MAX_PACKED_LEN,
-    N_BLOCKS,
     UPPER,
     ascii_upper,
     bit_of,
@@ -32,50 +30,57 @@ from wordsift.functions.letters import (
     has_bit,
     letter_array_bits,
     letter_bits,
-    mask_codes,
     pow2,
-    word_codes,
 )
 from wordsift.sources.tables import ROUND_KEY
 
 
 def lexicon_features(lexicon: DataFrame) -> DataFrame:
     """Lexicon rows with ``len``, upper-cased ``uword``, letter ``bits`` and packed codes."""
-    u = ascii_upper(F.col("word"))
-    codes = word_codes(u)
     return lexicon.select(
         "word_id",
         "word",
         F.length("word").alias("len"),
-        u.alias("uword"),
+        ascii_upper(F.col("word")).alias("uword"),
         letter_bits(F.col("word")).alias("bits"),
-        *[c.alias(f"w{i}") for i, c in enumerate(codes)],
     )
 
 
+class LexiconIndex:
+    """Lexicon features built once, with the broadcast-or-salt decision made once.
+
+    Jobs that match patterns repeatedly (the batch replay) build one index and
+    pass it instead of the lexicon, so each step skips the feature build and
+    the size check.
+    """
+
+    def __init__(self, lexicon: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS):
+        self.words = lexicon_features(lexicon).persist()
+        self.small = fits_broadcast(self.words, broadcast_max_rows)
+        self.n_salt = 1 if self.small else salt_buckets(self.words.count())
+
+    def release(self) -> None:
+        self.words.unpersist()
+
+
 def round_patterns(state: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Rounds with a target, as patterns: ``len``, ``mask``, ``miss_bits`` and packed mask codes."""
-    values, cares = mask_codes(F.col("mask"))
+    """Rounds with a target, as patterns: ``len``, ``mask`` and the bit sets of misses, hits and guesses."""
     cols = [
         *ROUND_KEY,
         F.length("mask").alias("len"),
         "mask",
         letter_array_bits(F.col("misses")).alias("miss_bits"),
+        letter_bits(F.col("mask")).alias("hit_bits"),
         letter_array_bits(F.col("guesses")).alias("guess_bits"),
-        *[v.alias(f"v{i}") for i, v in enumerate(values)],
-        *[c.alias(f"k{i}") for i, c in enumerate(cares)],
     ]
     cols += extra or []
     return state.filter(F.col("target").isNotNull()).select(*cols)
 
 
 def _fits_mask(p: str = "p", w: str = "w") -> Column:
-    packed = None
-    for i in range(N_BLOCKS):
-        t = F.col(f"{w}.w{i}").bitwiseAND(F.col(f"{p}.k{i}")) == F.col(f"{p}.v{i}")
-        packed = t if packed is None else packed & t
-    long_word = F.like(F.col(f"{w}.uword"), F.col(f"{p}.mask"))
-    return F.when(F.col(f"{p}.len") <= MAX_PACKED_LEN, packed).otherwise(long_word)
+    """The word shows every letter of the mask (cheap) and fits it position by position."""
+    has_hits = F.col(f"{w}.bits").bitwiseAND(F.col(f"{p}.hit_bits")) == F.col(f"{p}.hit_bits")
+    return has_hits & F.like(F.col(f"{w}.uword"), F.col(f"{p}.mask"))
 
 
 def _avoids_misses(p: str = "p", w: str = "w") -> Column:
@@ -84,7 +89,7 @@ def _avoids_misses(p: str = "p", w: str = "w") -> Column:
 
 def match_patterns(
     patterns: DataFrame,
-    lexicon: DataFrame,
+    lexicon: DataFrame | LexiconIndex,
     require_no_miss: bool,
     keep: list[str],
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
@@ -93,18 +98,22 @@ def match_patterns(
 
     ``keep`` lists the output columns, qualified as ``p.<col>`` or ``w.<col>``.
     """
-    words = lexicon_features(lexicon)
-    lengths = patterns.select("len").distinct()
-    words = words.join(lengths, "len", "left_semi")
+    if isinstance(lexicon, LexiconIndex):
+        words, small, n_salt = lexicon.words, lexicon.small, lexicon.n_salt
+    else:
+        words = lexicon_features(lexicon)
+        lengths = patterns.select("len").distinct()
+        words = words.join(lengths, "len", "left_semi")
+        small = fits_broadcast(words, broadcast_max_rows)
+        n_salt = 1 if small else salt_buckets(words.count())
     cond_extra = _fits_mask()
     if require_no_miss:
         cond_extra = cond_extra & _avoids_misses()
-    if fits_broadcast(words, broadcast_max_rows):
+    if small:
         joined = patterns.alias("p").join(
             F.broadcast(words).alias("w"), (F.col("p.len") == F.col("w.len")) & cond_extra, "inner"
         )
     else:
-        n_salt = salt_buckets(words.count())
         w_s, p_s = salted_sides(words, patterns, n_salt, "word_id")
         joined = p_s.alias("p").join(
             w_s.alias("w"),
