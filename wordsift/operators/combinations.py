@@ -71,11 +71,15 @@ def _subset_masks(bits_col: str, max_k: int) -> F.Column:
 
 
 def subset_counts(lexicon: DataFrame, max_k: int) -> DataFrame:
-    """``c(T)`` per (len, T) for |T| <= max_k: words of the length holding every letter of T."""
+    """``c(T)`` per (len, T) for |T| <= max_k: words of the length holding every letter of T.
+
+    Columns: len, t_bits, t_size, c.  Words are first grouped by (length,
+    letter set), so each distinct signature is expanded once.
+    """
     words = lexicon.select(F.length("word").alias("len"), letter_bits(F.col("word")).alias("bits"))
     sigs = words.groupBy("len", "bits").agg(F.count(F.lit(1)).alias("n"))
     ex = sigs.select("len", "n", F.explode(_subset_masks("bits", max_k)).alias("s"))
-    return ex.groupBy("len", F.col("s.m").alias("t_bits")).agg(F.sum("n").alias("c"))
+    return ex.groupBy("len", F.col("s.m").alias("t_bits"), F.col("s.k").alias("t_size")).agg(F.sum("n").alias("c"))
 
 
 def _set_subsets(sets: DataFrame, k: int) -> DataFrame:
@@ -92,12 +96,17 @@ def _set_subsets(sets: DataFrame, k: int) -> DataFrame:
     return out.withColumn("t_bits", t_bits).drop("_p")
 
 
-def survivor_counts(lexicon: DataFrame, k: int, min_words: int = 2) -> DataFrame:
-    """``n_left`` for every ascending k-set and every length with at least ``min_words`` words."""
+def survivor_counts(lexicon: DataFrame, k: int, min_words: int = 2, counts: DataFrame | None = None) -> DataFrame:
+    """``n_left`` for every ascending k-set and every length with at least ``min_words`` words.
+
+    ``counts`` may carry precomputed subset counts (of any size >= k) to reuse.
+    """
     spark = lexicon.sparkSession
     sizes = lexicon.groupBy(F.length("word").alias("len")).agg(F.count(F.lit(1)).alias("n_words"))
     big = sizes.filter(F.col("n_words") >= min_words)
-    counts = subset_counts(lexicon.join(big, F.length("word") == F.col("len"), "left_semi"), k)
+    if counts is None:
+        counts = subset_counts(lexicon, k)
+    counts = counts.filter(F.col("t_size") <= k).join(big.select("len"), "len", "left_semi").select("len", "t_bits", "c")
     sets = letter_sets(spark, k)
     subs = _set_subsets(sets, k)
     # The empty subset counts every word of the length; pair sets with lengths through it.
@@ -108,12 +117,12 @@ def survivor_counts(lexicon: DataFrame, k: int, min_words: int = 2) -> DataFrame
     return j.groupBy(*set_cols, "len").agg(F.sum(F.col("sign") * F.col("c")).cast("long").alias("n_left"))
 
 
-def winning_sets(lexicon: DataFrame, k: int = 5, max_left: int = 1) -> DataFrame:
+def winning_sets(lexicon: DataFrame, k: int = 5, max_left: int = 1, counts: DataFrame | None = None) -> DataFrame:
     """(set, len) pairs whose set leaves at most ``max_left`` words of the length (zero included)."""
     spark = lexicon.sparkSession
     set_cols = [f"l{j + 1}" for j in range(k)]
     trivial_max = min(1, max_left)
-    counted = survivor_counts(lexicon, k, trivial_max + 1).filter(F.col("n_left") <= max_left)
+    counted = survivor_counts(lexicon, k, trivial_max + 1, counts).filter(F.col("n_left") <= max_left)
     # Lengths with a single word (when max_left allows it): every set
     # qualifies, leaving the word unless the set hits one of its letters.
     # There are at most as many such lengths as characters in the longest word.
@@ -141,12 +150,15 @@ def winning_sets(lexicon: DataFrame, k: int = 5, max_left: int = 1) -> DataFrame
 def min_decisive_set_size(lexicon: DataFrame, max_k: int = 5, max_left: int = 1) -> DataFrame:
     """Per length: the smallest k whose k-sets can leave at most ``max_left`` words, and how many do."""
     sizes = lexicon.groupBy(F.length("word").alias("len")).agg(F.count(F.lit(1)).alias("n_words"))
+    # Subset counts up to max_k serve every k; the k branches share one plan
+    # for them, so Spark computes the exchange once and reuses it.
+    counts = subset_counts(lexicon, max_k)
     per_k = []
     for k in range(0, max_k + 1):
         if k == 0:
             q = sizes.filter(F.col("n_words") <= max_left).select("len", F.lit(0).alias("k"), F.lit(1).cast("long").alias("n_sets"))
         else:
-            wins = winning_sets(lexicon, k, max_left)
+            wins = winning_sets(lexicon, k, max_left, counts)
             q = wins.groupBy("len").agg(F.count(F.lit(1)).alias("n_sets")).select("len", F.lit(k).alias("k"), "n_sets")
         per_k.append(q)
     allk = per_k[0]
