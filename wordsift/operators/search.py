@@ -43,6 +43,15 @@ def lexicon_features(lexicon: DataFrame) -> DataFrame:
         F.length("word").alias("len"),
         ascii_upper(F.col("word")).alias("uword"),
         letter_bits(F.col("word")).alias("bits"),
+        _letters_of(letter_bits(F.col("word"))).alias("letters"),
+    )
+
+
+def _letters_of(bits: Column) -> Column:
+    """The upper-case letters of a 26-bit set, in alphabet order."""
+    return F.filter(
+        F.array(*[F.when(bits.bitwiseAND(1 << i) != 0, F.lit(c)) for i, c in enumerate(UPPER)]),
+        lambda x: x.isNotNull(),
     )
 
 
@@ -77,10 +86,14 @@ def round_patterns(state: DataFrame, extra: list[str] | None = None) -> DataFram
     return state.filter(F.col("target").isNotNull()).select(*cols)
 
 
+def _shows_hits(p: str = "p", w: str = "w") -> Column:
+    """The word holds every letter the mask shows (implied by LIKE, but far cheaper)."""
+    return F.col(f"{w}.bits").bitwiseAND(F.col(f"{p}.hit_bits")) == F.col(f"{p}.hit_bits")
+
+
 def _fits_mask(p: str = "p", w: str = "w") -> Column:
-    """The word shows every letter of the mask (cheap) and fits it position by position."""
-    has_hits = F.col(f"{w}.bits").bitwiseAND(F.col(f"{p}.hit_bits")) == F.col(f"{p}.hit_bits")
-    return has_hits & F.like(F.col(f"{w}.uword"), F.col(f"{p}.mask"))
+    """The word fits the mask position by position ('_' is any one character)."""
+    return F.like(F.col(f"{w}.uword"), F.col(f"{p}.mask"))
 
 
 def _avoids_misses(p: str = "p", w: str = "w") -> Column:
@@ -102,13 +115,14 @@ def match_patterns(
         words, small, n_salt = lexicon.words, lexicon.small, lexicon.n_salt
     else:
         words = lexicon_features(lexicon)
-        lengths = patterns.select("len").distinct()
-        words = words.join(lengths, "len", "left_semi")
         small = fits_broadcast(words, broadcast_max_rows)
         n_salt = 1 if small else salt_buckets(words.count())
-    cond_extra = _fits_mask()
+    # Cheapest tests first: AND stops at the first false term, so LIKE only
+    # sees pairs that passed both bit tests.
+    cond_extra = _shows_hits()
     if require_no_miss:
         cond_extra = cond_extra & _avoids_misses()
+    cond_extra = cond_extra & _fits_mask()
     if small:
         joined = patterns.alias("p").join(
             F.broadcast(words).alias("w"), (F.col("p.len") == F.col("w.len")) & cond_extra, "inner"
@@ -217,23 +231,19 @@ def top_hint_per_round(state: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def letter_hints(state: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Hint rows plus ``words``: the candidates holding the letter, by word_id, joined by ', '."""
-    pats = round_patterns(state)
+    pats = round_patterns(state, ["guesses"])
     cands = match_patterns(
-        pats, lexicon, True, ["p.player_id", "p.round_no", "p.guess_bits", "w.word_id", "w.word", "w.bits"]
-    )
-    letters = F.filter(
-        F.sequence(F.lit(0), F.lit(25)),
-        lambda i: bit_set("bits", i) & ~bit_set("guess_bits", i),
+        pats, lexicon, True, ["p.player_id", "p.round_no", "p.guesses", "w.word_id", "w.word", "w.letters"]
     )
-    ex = cands.select(*ROUND_KEY, "word_id", "word", F.explode(letters).alias("i"))
-    grouped = ex.groupBy(*ROUND_KEY, "i").agg(
+    ex = cands.select(*ROUND_KEY, "word_id", "word", F.explode(F.array_except("letters", "guesses")).alias("letter"))
+    grouped = ex.groupBy(*ROUND_KEY, "letter").agg(
         F.count(F.lit(1)).alias("n_words"),
         F.array_sort(F.collect_list(F.struct("word_id", "word"))).alias("_w"),
     )
-    rank_w = Window.partitionBy(*ROUND_KEY).orderBy(F.desc("n_words"), F.asc("i"))
+    rank_w = Window.partitionBy(*ROUND_KEY).orderBy(F.desc("n_words"), F.asc("letter"))
     return grouped.select(
         *ROUND_KEY,
-        F.char(F.col("i") + 65).alias("letter"),
+        "letter",
         F.col("n_words").cast("long"),
         F.row_number().over(rank_w).cast("int").alias("hint_rank"),
         F.array_join(F.transform("_w", lambda x: x["word"]), ", ").alias("words"),
