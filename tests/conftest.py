@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -16,10 +15,7 @@ GAME_TABLES = ["requests", "rounds", "proposals", "player_levels", "lexicon", "w
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8, driver_memory="4g")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wordsift-tests-"))
-    yield s
+    yield build_session("local[4]", shuffle_partitions=8, driver_memory="4g")
 
 
 @pytest.fixture(scope="session")

@@ -43,17 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session must name one, since a machine-local folder would not be
     visible to every executor.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="wordsift-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="wordsift-"))
+    return root.rstrip("/") if root else context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
