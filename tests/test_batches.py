@@ -103,18 +103,30 @@ def test_replay_matches_plain_python(spark, small_dir, tables):
     assert got_o == expected_outcomes
 
 
-def test_replay_resumes_after_a_stop(spark, small_dir):
+def test_replay_goes_on_where_it_stopped(spark, small_dir, tables, monkeypatch):
+    """Early batches first, then all of them with a stop between two steps, then to the end, in one folder."""
+    expected, expected_outcomes = brute_replay(tables)
     work = scratch_dir(spark, "test-resume")
     rounds, props, lex = catalog._rounds(spark, small_dir), catalog._proposals(spark, small_dir), catalog._lexicon(spark, small_dir)
-    # A first run that only saw the early batches stands in for a stopped run.
-    batches.replay_guess_batches(spark, rounds, props.filter(F.col("batch_id") <= 3), lex, work)
-    full_fresh, _ = batches.replay_guess_batches(spark, rounds, props, lex, scratch_dir(spark, "test-fresh"))
-    first_steps = spark.read.parquet(f"{work}/progress").count()
-    assert first_steps >= 1
-    fresh = {(r.player_id, r.round_no): list(r.guesses) for r in full_fresh.collect()}
-    stored = {(r.player_id, r.round_no): list(r.guesses) for r in rounds.collect()}
-    for k, g in fresh.items():
-        assert g[: len(stored[k])] == stored[k]
+    batches.replay_guess_batches(spark, rounds, props.filter(F.col("batch_id") <= 24), lex, work)
+    whole_judge, calls = batches.judge_batch, []
+
+    def stops(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return whole_judge(*args)
+
+    monkeypatch.setattr(batches, "judge_batch", stops)
+    with pytest.raises(KeyboardInterrupt):
+        batches.replay_guess_batches(spark, rounds, props.filter(F.col("batch_id") <= 40), lex, work)
+    monkeypatch.setattr(batches, "judge_batch", whole_judge)
+    for _ in range(2):  # the second time there is nothing left to do
+        final, outcomes = batches.replay_guess_batches(spark, rounds, props, lex, work)
+        got = {(r.player_id, r.round_no): (r.word_id, list(r.guesses)) for r in final.collect()}
+        assert got == {k: (v["word_id"], v["guesses"]) for k, v in expected.items()}
+        got_o = {(r.batch_id, r.player_id, r.round_no): (r.outcome, r.swapped) for r in outcomes.collect()}
+        assert got_o == expected_outcomes
 
 
 @pytest.mark.parametrize("mode", ["nightmare", "easy"])

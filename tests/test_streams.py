@@ -22,11 +22,13 @@ PARTS = 5
 
 @pytest.fixture(scope="module")
 def split_log(small_dir):
-    """The request log cut into files in arrival order, plus a file that repeats earlier rows."""
+    """The request log cut into files that arrive out of order, plus a file that repeats earlier rows."""
     table = pq.read_table(os.path.join(small_dir, "requests.parquet"))
     table = table.sort_by("received_at")
-    folder = tempfile.mkdtemp(prefix="wordsift-stream-src-")
+    # Blocks of the log change places, so that files bring rows up to weeks late.
     step = -(-table.num_rows // PARTS)
+    table = pa.concat_tables([table.slice(i * step, step) for i in (2, 0, 4, 1, 3)])
+    folder = tempfile.mkdtemp(prefix="wordsift-stream-src-")
     paths = []
     for i in range(PARTS):
         p = os.path.join(folder, f"part-{i:03d}.parquet")
@@ -57,7 +59,7 @@ def test_round_state_stream_equals_batch(spark, small_dir, split_log):
     work = tempfile.mkdtemp(prefix="wordsift-stream-out-")
     lex = catalog._lexicon(spark, small_dir)
     src = _stage(paths, 2)
-    kw = dict(max_files_per_trigger=1, finished_path=f"{work}/finished", max_delay="3 days")
+    kw = dict(max_files_per_trigger=1, finished_path=f"{work}/finished")
     round_state.run_round_state(spark, src, lex, f"{work}/table", f"{work}/ck", **kw)
     for p in paths[2:]:
         _add(src, p)
@@ -112,9 +114,11 @@ def test_late_start_removes_round_zero(spark):
 
 def test_counters_equal_batch(spark, small_dir, split_log):
     paths, replay = split_log
-    src = _stage(paths, PARTS)
-    _add(src, replay)
+    src = _stage(paths, 2)
     work = tempfile.mkdtemp(prefix="wordsift-counters-")
+    counters.request_volume(spark, src, f"{work}/v", f"{work}/vck", max_files_per_trigger=1)
+    for p in [*paths[2:], replay]:
+        _add(src, p)
     vol = counters.request_volume(spark, src, f"{work}/v", f"{work}/vck", max_files_per_trigger=2)
     req = read_table(spark, small_dir, "requests").dropDuplicates(["player_id", "seq"])
     exp = req.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "path").agg(F.count(F.lit(1)).alias("n"))

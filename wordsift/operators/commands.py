@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordsift.functions.json import strict_json
 from wordsift.functions.letters import ascii_lower, ascii_upper, is_one_ascii_letter, md5_prefix_int, draw_text
 from wordsift.sources.tables import ROUND_KEY, distinct_requests
 
@@ -43,7 +44,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     of the input are kept.
     """
     path = F.col("path")
-    requests = requests.withColumn("_v", F.try_parse_json("body"))
+    requests = requests.withColumn("_v", strict_json("body"))
     letter = _json_string_field(F.col("_v"), "letter")
     level = _json_string_field(F.col("_v"), "level")
     is_start_letter = F.coalesce(ascii_lower(letter) == "start", F.lit(False))

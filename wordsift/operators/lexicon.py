@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordsift.functions.json import strict_json
 from wordsift.functions.letters import UPPER, ascii_lower, has_bit, is_ascii_word, letter_bits
 
 
@@ -81,7 +82,7 @@ def letter_position_families(lexicon: DataFrame, letter: str = "E") -> DataFrame
 
 def unused_words(lexicon: DataFrame, rounds: DataFrame) -> DataFrame:
     """Lexicon rows whose id is the hidden word of no round."""
-    used = rounds.select("word_id").filter(F.col("word_id").isNotNull())
+    used = rounds.select("word_id").filter(F.col("word_id").isNotNull()).distinct()
     return lexicon.join(used, "word_id", "left_anti").select("word_id", "word")
 
 
@@ -92,7 +93,7 @@ def latest_fetches(wordlists: DataFrame) -> DataFrame:
 
 
 def _elements(fetches: DataFrame) -> DataFrame:
-    arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    arr = F.try_variant_get(strict_json("body"), "$", "array<variant>")
     return fetches.withColumn("_arr", arr)
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsift.functions.joins import fits_broadcast
 from wordsift.sources.tables import ROUND_KEY
 
 # Placeholders in priority order, with the state column each one is filled from.
@@ -29,46 +28,29 @@ def fill_template(template: Column, title: str, bindings: list[tuple[str, str |
     return expr.otherwise(template)
 
 
-def band_join(state: DataFrame, templates: DataFrame, value_col: str = "miss_count") -> DataFrame:
-    """Rows of ``state`` with every template whose band holds ``value_col``.
-
-    The templates of one theme are a screen's worth of lines; they are
-    broadcast after a count.  A very large template table is instead expanded
-    to one row per value of its (clamped) bands and joined on equality.
-    """
-    t = templates.select("line_no", "lo", "hi", "template")
-    if fits_broadcast(t, 100_000):
-        cond = (F.col(value_col) >= F.col("lo")) & (F.col(value_col) <= F.col("hi"))
-        return state.join(F.broadcast(t), cond, "inner")
-    top = state.agg(F.max(value_col)).first()[0] or 0
-    expanded = t.withColumn(
-        "_v", F.explode(F.sequence(F.greatest(F.col("lo"), F.lit(0)), F.least(F.col("hi"), F.lit(int(top)))))
-    ).filter(F.col("lo") <= F.col("hi"))
-    return state.join(expanded.withColumnRenamed("_v", value_col), value_col, "inner")
+def lines_by_misses(templates: DataFrame, theme: str) -> DataFrame:
+    """For each possible number of misses (0 to 26 letters), the theme's lines in their order on the screen."""
+    t = templates.filter(F.col("theme") == theme).select("line_no", "lo", "hi", "template")
+    counts = templates.sparkSession.range(27).select(F.col("id").alias("miss_count"))
+    shown = t.join(F.broadcast(counts), F.col("miss_count").between(F.col("lo"), F.col("hi")))
+    return shown.groupBy("miss_count").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "lo", "hi", "template"))).alias("_lines")
+    )
 
 
 def screen_lines(state: DataFrame, templates: DataFrame, theme: str, title: str) -> DataFrame:
     """One row per round and template line shown for it, with the filled ``line``."""
-    t = templates.filter(F.col("theme") == theme)
     s = state.select(*ROUND_KEY, "miss_count", "phase", "mask", "miss_list")
-    j = band_join(s, t)
-    return j.select(*ROUND_KEY, "line_no", "lo", "hi", "template", fill_template(F.col("template"), title).alias("line"))
-
-
-def assemble_reports(rounds: DataFrame, lines: DataFrame) -> DataFrame:
-    """Join each round's lines with newlines in (line_no, lo, hi, template) order; '' when none."""
-    per_round = lines.groupBy(*ROUND_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "lo", "hi", "template", "line"))).alias("_l")
-    )
-    j = rounds.select(*ROUND_KEY).join(per_round, ROUND_KEY, "left")
-    return j.select(
-        *ROUND_KEY,
-        F.coalesce(F.array_join(F.transform("_l", lambda x: x["line"]), "\n"), F.lit("")).alias("report"),
-    )
+    shown = s.join(lines_by_misses(templates, theme), "miss_count").select("*", F.inline("_lines"))
+    return shown.select(*ROUND_KEY, "line_no", "lo", "hi", "template", fill_template(F.col("template"), title).alias("line"))
 
 
 def render_round_screens(state: DataFrame, templates: DataFrame, theme: str, title: str) -> DataFrame:
-    return assemble_reports(state, screen_lines(state, templates, theme, title))
+    """Each round's lines, filled and joined with newlines; '' when none is shown."""
+    s = state.select(*ROUND_KEY, "miss_count", "phase", "mask", "miss_list")
+    shown = s.join(lines_by_misses(templates, theme), "miss_count", "left")
+    filled = F.transform("_lines", lambda x: fill_template(x["template"], title))
+    return shown.select(*ROUND_KEY, F.coalesce(F.array_join(filled, "\n"), F.lit("")).alias("report"))
 
 
 def template_band_coverage(templates: DataFrame, max_misses: int = 10) -> DataFrame:
