@@ -25,8 +25,8 @@ COUNTS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lin
 MEASURES = {
     "word_length": ("word_chars / nullif(n_words, 0)", 4.0),
     "symbol_share": ("n_symbols / nullif(word_chars, 0)", 0.05),
-    "dup_line_share": ("n_dup_lines / nullif(n_lines, 0)", 0.3),
-    "repeat_share": ("n_repeat_words / nullif(n_words, 0)", 0.15),
+    "dup_line_share": ("n_dup_lines / nullif(n_lines, 0)", 0.5),
+    "repeat_share": ("n_repeat_words / nullif(n_words, 0)", 0.2),
 }
 
 
