@@ -8,14 +8,15 @@ of 65,780 five-letter sets by the lexicon.  Instead, by inclusion-exclusion,
 
 where ``c(T)`` is the number of words holding every letter of T.  ``c`` comes
 from exploding each word into the letter subsets (of size at most k) of its
-distinct letters and counting per (length, subset) -- an aggregate with
-map-side combining -- and each set then needs only an equi-join with its
-2^k subsets.  Length classes with at most one word qualify for every set
-and are produced without any counting.
+distinct letters and counting per subset, with one column per length.  There
+are few subsets however large the lexicon, so each set finds its 2^k subsets
+in a broadcast table.  Length classes with at most one word qualify for every
+set and are produced without any counting.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.letters import bit_set, letter_bits, pow2
 
+# Subset counts have at most 83,682 rows for sets of five letters, whatever the lexicon, and may be broadcast.
+BROADCAST_SET_SIZE = 5
+
 
 def letter_sets(spark: SparkSession, k: int = 5) -> DataFrame:
     """All ascending k-sets of A-Z as columns l1..lk plus their bit set ``set_bits``.
@@ -44,42 +48,43 @@ def letter_sets(spark: SparkSession, k: int = 5) -> DataFrame:
     return df.select(*letters, bits.alias("set_bits"))
 
 
-def _subset_masks(bits_col: str, max_k: int) -> F.Column:
-    """All subsets of size <= max_k of a 26-bit set, as an array of (mask, size)."""
-    letters_of = F.filter(F.sequence(F.lit(0), F.lit(25)), lambda i: bit_set(bits_col, i))
-    # Subsets are grown one letter at a time: each step keeps the subsets so
-    # far and adds every letter larger than a subset's largest letter.
-    start = F.array(F.struct(F.lit(0).cast("long").alias("m"), F.lit(-1).alias("top"), F.lit(0).alias("k")))
-
-    def grow(acc: F.Column, _step: F.Column) -> F.Column:
-        extended = F.flatten(
-            F.transform(
-                F.filter(acc, lambda s: s["k"] == _step),
-                lambda s: F.transform(
-                    F.filter(letters_of, lambda i: i > s["top"]),
-                    lambda i: F.struct(
-                        s["m"].bitwiseOR(pow2(i)).alias("m"),
-                        i.alias("top"),
-                        (s["k"] + 1).alias("k"),
-                    ),
-                ),
-            )
-        )
-        return F.concat(acc, extended)
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(max_k - 1)), start, grow) if max_k > 0 else start
-
-
 def subset_counts(lexicon: DataFrame, max_k: int) -> DataFrame:
-    """``c(T)`` per (len, T) for |T| <= max_k: words of the length holding every letter of T.
+    """``c(T)`` per letter set T of at most ``max_k`` letters: how many words of each length hold every letter of T.
 
-    Columns: len, t_bits, t_size, c.  Words are first grouped by (length,
-    letter set), so each distinct signature is expanded once.
+    Columns: t_bits, t_size and one column ``n<len>`` per length.  Words are
+    first grouped by (length, letter set), so each distinct signature is
+    expanded once.  A subset grows by one later letter at a time, which makes
+    every subset exactly once.
     """
     words = lexicon.select(F.length("word").alias("len"), letter_bits(F.col("word")).alias("bits"))
-    sigs = words.groupBy("len", "bits").agg(F.count(F.lit(1)).alias("n"))
-    ex = sigs.select("len", "n", F.explode(_subset_masks("bits", max_k)).alias("s"))
-    return ex.groupBy("len", F.col("s.m").alias("t_bits"), F.col("s.k").alias("t_size")).agg(F.sum("n").alias("c"))
+    signatures = words.groupBy("len", "bits").agg(F.count(F.lit(1)).alias("n"))
+    held = F.filter(F.sequence(F.lit(0), F.lit(25)), lambda i: bit_set("bits", i))
+    # The sizes of signatures vary little, their numbers of subsets much: deal them out evenly before growing.
+    level = signatures.repartition("bits", "len").select(
+        "len", "n", held.alias("later"), F.lit(0).cast("long").alias("t_bits"), F.lit(0).alias("t_size")
+    )
+    levels = [level]
+    for size in range(1, max_k + 1):
+        # An inner explode would also test its array for rows before the grouping, where ``bits`` is a long expression.
+        grown = level.select("len", "n", "later", "t_bits", F.posexplode_outer("later").alias("at", "letter"))
+        level = grown.filter(F.col("letter").isNotNull()).select(
+            "len",
+            "n",
+            F.slice("later", F.col("at") + 2, F.lit(26)).alias("later"),
+            F.col("t_bits").bitwiseOR(pow2(F.col("letter"))).alias("t_bits"),
+            F.lit(size).alias("t_size"),
+        )
+        levels.append(level)
+    subsets = reduce(DataFrame.unionByName, levels)
+    counts = subsets.groupBy("t_bits", "t_size", "len").agg(F.sum("n").alias("n"))
+    by_length = [F.sum(F.when(F.col("len") == n, F.col("n")).otherwise(0)).alias(f"n{n}") for n in word_sizes(lexicon)]
+    return counts.groupBy("t_bits", "t_size").agg(F.count(F.lit(1)).alias("n_lengths"), *by_length).drop("n_lengths")
+
+
+def word_sizes(lexicon: DataFrame) -> dict[int, int]:
+    """The number of words of each length; at most as many entries as the longest word has characters."""
+    rows = lexicon.groupBy(F.length("word").alias("len")).agg(F.count(F.lit(1)).alias("n")).orderBy("len").collect()
+    return {r.len: r.n for r in rows if r.len is not None}
 
 
 def _set_subsets(sets: DataFrame, k: int) -> DataFrame:
@@ -101,20 +106,20 @@ def survivor_counts(lexicon: DataFrame, k: int, min_words: int = 2, counts: Data
 
     ``counts`` may carry precomputed subset counts (of any size >= k) to reuse.
     """
-    spark = lexicon.sparkSession
-    sizes = lexicon.groupBy(F.length("word").alias("len")).agg(F.count(F.lit(1)).alias("n_words"))
-    big = sizes.filter(F.col("n_words") >= min_words)
+    lengths = [n for n, n_words in word_sizes(lexicon).items() if n_words >= min_words]
+    set_cols = [f"l{j + 1}" for j in range(k)]
+    subsets = _set_subsets(letter_sets(lexicon.sparkSession, k), k)
     if counts is None:
         counts = subset_counts(lexicon, k)
-    counts = counts.filter(F.col("t_size") <= k).join(big.select("len"), "len", "left_semi").select("len", "t_bits", "c")
-    sets = letter_sets(spark, k)
-    subs = _set_subsets(sets, k)
-    # The empty subset counts every word of the length; pair sets with lengths through it.
-    total = big.select("len", F.lit(0).cast("long").alias("t_bits"), F.col("n_words").alias("c"))
-    counts = counts.filter(F.col("t_bits") != 0).unionByName(total)
-    j = subs.join(counts, "t_bits")
-    set_cols = [f"l{j + 1}" for j in range(k)]
-    return j.groupBy(*set_cols, "len").agg(F.sum(F.col("sign") * F.col("c")).cast("long").alias("n_left"))
+    counts = counts.filter(F.col("t_size") <= k).select("t_bits", *[f"n{n}" for n in lengths])
+    if k <= BROADCAST_SET_SIZE:
+        counts = F.broadcast(counts)
+    left = subsets.join(counts, "t_bits").groupBy(*set_cols).agg(
+        F.count(F.lit(1)).alias("n_subsets"), *[F.sum(F.col("sign") * F.col(f"n{n}")).alias(f"n{n}") for n in lengths]
+    )
+    per_length = [F.struct(F.lit(n).alias("len"), F.col(f"n{n}").alias("n_left")) for n in lengths]
+    none = F.array().cast("array<struct<len:int,n_left:bigint>>")
+    return left.select(*set_cols, F.inline(F.array(*per_length) if per_length else none))
 
 
 def winning_sets(lexicon: DataFrame, k: int = 5, max_left: int = 1, counts: DataFrame | None = None) -> DataFrame:
