@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wordsift.functions.json import strict_json
 from wordsift.functions.letters import ascii_lower, ascii_upper, is_one_ascii_letter, md5_prefix_int, draw_text
-from wordsift.sources.tables import ROUND_KEY, distinct_requests
+from wordsift.sources.tables import ROUND_KEY
 
 # Difficulty levels the game accepts, exactly as written.
 LEVELS = ("easy", "normal", "nightmare")
@@ -74,11 +74,21 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def chunked_commands(requests: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """One command per request, dealt out by player and chunk of the player's ``seq`` range (``seq_chunk``).
+
+    Requests are decoded first, so that no body is shuffled.  Repeated
+    deliveries are dropped where they meet, and ``scan_commands`` goes on from
+    there without another shuffle of the commands.
+    """
+    decoded = decode_requests(requests).withColumn("seq_chunk", F.floor(F.col("seq") / F.lit(chunk)).cast("long"))
+    narrow = decoded.select("player_id", "seq", "ts", "kind", "arg", "reject", "seq_chunk")
+    return narrow.repartition("player_id", "seq_chunk").dropDuplicates(["player_id", "seq_chunk", "seq"])
+
+
 def ingest_requests(requests: DataFrame) -> DataFrame:
-    """One command per request: repeated deliveries dropped, then decoded."""
-    return decode_requests(distinct_requests(requests)).select(
-        "player_id", "seq", "ts", "kind", "arg", "reject"
-    )
+    """One command per request: decoded, repeated deliveries dropped."""
+    return chunked_commands(requests).drop("seq_chunk")
 
 
 def accepted_level(c: DataFrame | None = None) -> Column:
@@ -91,29 +101,31 @@ def scan_commands(commands: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     ``commands`` has one row per (player_id, seq) with ``kind``, ``arg`` and
     ``reject``.  The scan runs in two levels, chunk summaries then rows, so a
     player with a third of all requests is still spread over many tasks.
+    Commands that ``chunked_commands`` has dealt out keep their chunks.
     """
-    c = commands.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)).cast("long"))
-    c = c.withColumn("_is_start", (F.col("kind") == "start").cast("long")).withColumn(
+    if "seq_chunk" not in commands.columns:
+        commands = commands.withColumn("seq_chunk", F.floor(F.col("seq") / F.lit(chunk)).cast("long"))
+    c = commands.withColumn("_is_start", (F.col("kind") == "start").cast("long")).withColumn(
         "_lvl", accepted_level()
     )
-    summary = c.groupBy("player_id", "_chunk").agg(
+    summary = c.groupBy("player_id", "seq_chunk").agg(
         F.sum("_is_start").alias("_c_starts"),
         F.max(F.when(F.col("_lvl").isNotNull(), F.struct("seq", "_lvl"))).alias("_c_last"),
     )
-    before = Window.partitionBy("player_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("player_id").orderBy("seq_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         "player_id",
-        "_chunk",
+        "seq_chunk",
         F.coalesce(F.sum("_c_starts").over(before), F.lit(0)).alias("_starts_before"),
         F.last(F.col("_c_last._lvl"), ignorenulls=True).over(before).alias("_level_before"),
     )
     within = (
-        Window.partitionBy("player_id", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("player_id", "seq_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     )
     earlier = (
-        Window.partitionBy("player_id", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("player_id", "seq_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     )
-    out = c.join(summary, ["player_id", "_chunk"], "left")
+    out = c.join(summary, ["player_id", "seq_chunk"], "left")
     out = out.withColumn(
         "round_no", (F.col("_starts_before") + F.sum("_is_start").over(within)).cast("long")
     ).withColumn(
@@ -123,7 +135,7 @@ def scan_commands(commands: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
         "level_before",
         F.coalesce(F.last("_lvl", ignorenulls=True).over(earlier), F.col("_level_before"), F.lit(DEFAULT_LEVEL)),
     )
-    return out.drop("_chunk", "_is_start", "_lvl", "_starts_before", "_level_before")
+    return out.drop("seq_chunk", "_is_start", "_lvl", "_starts_before", "_level_before")
 
 
 def level_timeline(commands: DataFrame) -> DataFrame:
@@ -219,7 +231,7 @@ def rebuild_rounds(
     Columns: player_id, round_no, level, word_id, guesses, last_seq (and
     last_ts, the largest client time of the round, on request).
     """
-    scanned = scan_commands(ingest_requests(requests), chunk)
+    scanned = scan_commands(chunked_commands(requests, chunk))
     rounds = replay_rounds(scanned)
     rounds = assign_targets(rounds, lexicon, seed)
     extra = ["last_ts"] if with_last_ts else []
@@ -253,7 +265,7 @@ def level_switches(commands: DataFrame) -> DataFrame:
 
 def undo_usage(requests: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     """Per player: undo commands, and how many removed a letter (the guess list was non-empty)."""
-    scanned = scan_commands(ingest_requests(requests), chunk)
+    scanned = scan_commands(chunked_commands(requests, chunk))
     relevant = (F.col("round_no") > 0) & (
         ((F.col("kind") == "guess") & F.col("reject").isNull()) | (F.col("kind") == "undo")
     )

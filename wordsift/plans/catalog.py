@@ -5,6 +5,11 @@ Each function takes a session and the folder holding the tables
 ``wordlists``, ``templates``) and returns the job's result as a DataFrame.
 They fix the parameters the game uses: seed 42, theme 'classic', title
 'Word Game', batch 1 for a single batch merge.
+
+Jobs with a parameter ``out`` write their tables below that folder and return
+the main one as stored (see ``sources.versions``).  Jobs that change a table
+start from the version in ``out``, if it has one, so a second run on the same
+input changes nothing.  Without ``out`` they write to a new scratch folder.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from wordsift.operators import batches, combinations, commands, lexicon as lex_o
 from wordsift.plans import log_reports, merges, round_reports
 from wordsift.session import scratch_dir
 from wordsift.sources.tables import ROUND_KEY, distinct_proposals, distinct_rounds, read_table
+from wordsift.sources.versions import read_stored, store
 
 SEED = 42
 THEME = "classic"
@@ -35,7 +41,17 @@ def _state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _commands(spark: SparkSession, base: str) -> DataFrame:
-    return commands.ingest_requests(read_table(spark, base, "requests"))
+    return commands.chunked_commands(read_table(spark, base, "requests"))
+
+
+def _store(spark: SparkSession, df: DataFrame, out: str | None, name: str) -> DataFrame:
+    return store(df, f"{out or scratch_dir(spark, 'tables')}/{name}")
+
+
+def _stored(spark: SparkSession, base: str, out: str | None, name: str) -> DataFrame:
+    """The table as an earlier run left it in ``out``, else that of the input folder."""
+    found = read_stored(spark, f"{out}/{name}") if out else None
+    return read_table(spark, base, name) if found is None else found
 
 
 def _rebuilt_state(spark: SparkSession, base: str) -> DataFrame:
@@ -46,8 +62,11 @@ def _rebuilt_state(spark: SparkSession, base: str) -> DataFrame:
 
 # -- commands and rounds from the log ------------------------------------------------
 
-def ingest_requests(spark: SparkSession, base: str) -> DataFrame:
-    return _commands(spark, base)
+def ingest_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``commands`` and, with their reasons, ``rejected_commands``."""
+    found = _store(spark, commands.ingest_requests(read_table(spark, base, "requests")), out, "commands")
+    _store(spark, found.filter(F.col("reject").isNotNull()), out, "rejected_commands")
+    return found
 
 
 def level_timeline(spark: SparkSession, base: str) -> DataFrame:
@@ -70,8 +89,10 @@ def undo_usage(spark: SparkSession, base: str) -> DataFrame:
     return commands.undo_usage(read_table(spark, base, "requests"))
 
 
-def rebuild_rounds(spark: SparkSession, base: str) -> DataFrame:
-    return commands.rebuild_rounds(read_table(spark, base, "requests"), _lexicon(spark, base), SEED)
+def rebuild_rounds(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``rebuilt_rounds``."""
+    rebuilt = commands.rebuild_rounds(read_table(spark, base, "requests"), _lexicon(spark, base), SEED)
+    return _store(spark, rebuilt, out, "rebuilt_rounds")
 
 
 def assign_targets(spark: SparkSession, base: str) -> DataFrame:
@@ -85,22 +106,28 @@ REBUILT_STATE_COLUMNS = [
 ]
 
 
-def rebuilt_round_state(spark: SparkSession, base: str) -> DataFrame:
-    return _rebuilt_state(spark, base).select(*REBUILT_STATE_COLUMNS)
+def rebuilt_round_state(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``rebuilt_round_state``."""
+    return _store(spark, _rebuilt_state(spark, base).select(*REBUILT_STATE_COLUMNS), out, "rebuilt_round_state")
 
 
-def screens_from_log(spark: SparkSession, base: str) -> DataFrame:
-    st = _rebuilt_state(spark, base)
-    return reports.render_round_screens(st, read_table(spark, base, "templates"), THEME, TITLE)
+def screens_from_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``log_screens``, one text report in each row."""
+    screens = reports.render_round_screens(_rebuilt_state(spark, base), read_table(spark, base, "templates"), THEME, TITLE)
+    return _store(spark, screens, out, "log_screens")
 
 
-def merge_rebuilt_rounds(spark: SparkSession, base: str) -> DataFrame:
+def merge_rebuilt_rounds(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the new version of ``rounds``."""
     rebuilt = commands.rebuild_rounds(read_table(spark, base, "requests"), _lexicon(spark, base), SEED, with_last_ts=True)
-    return merges.merge_rebuilt_rounds(_rounds(spark, base), rebuilt)
+    merged = merges.merge_rebuilt_rounds(distinct_rounds(_stored(spark, base, out, "rounds")), rebuilt)
+    return _store(spark, merged, out, "rounds")
 
 
-def upsert_player_levels(spark: SparkSession, base: str) -> DataFrame:
-    return merges.upsert_player_levels(read_table(spark, base, "player_levels"), _commands(spark, base))
+def upsert_player_levels(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the new version of ``player_levels``."""
+    merged = merges.upsert_player_levels(_stored(spark, base, out, "player_levels"), _commands(spark, base))
+    return _store(spark, merged, out, "player_levels")
 
 
 def round_durations(spark: SparkSession, base: str) -> DataFrame:
@@ -143,8 +170,9 @@ def approx_top_players(spark: SparkSession, base: str) -> DataFrame:
 
 # -- round state and its reports -------------------------------------------------------
 
-def derive_round_state(spark: SparkSession, base: str) -> DataFrame:
-    return _state(spark, base).select(*state.STATE_COLUMNS)
+def derive_round_state(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``round_state``."""
+    return _store(spark, _state(spark, base).select(*state.STATE_COLUMNS), out, "round_state")
 
 
 def missed_letters(spark: SparkSession, base: str) -> DataFrame:
@@ -261,19 +289,22 @@ def easy_retarget(spark: SparkSession, base: str) -> DataFrame:
     return batches.retarget(_rounds(spark, base), _proposals(spark, base), _lexicon(spark, base), SEED, "easy")
 
 
-def apply_guess_batch(spark: SparkSession, base: str) -> DataFrame:
+def apply_guess_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the new version of ``rounds`` and, for proposals that name no round, ``orphan_proposals``."""
     props = _proposals(spark, base).filter(F.col("batch_id") == 1)
-    return batches.apply_guess_batch(_rounds(spark, base), props, _lexicon(spark, base), SEED)
+    rounds = distinct_rounds(_stored(spark, base, out, "rounds"))
+    _store(spark, batches.orphan_proposals(props, rounds), out, "orphan_proposals")
+    return _store(spark, batches.apply_guess_batch(rounds, props, _lexicon(spark, base), SEED), out, "rounds")
 
 
-def _replay(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return batches.replay_guess_batches(
-        spark, _rounds(spark, base), _proposals(spark, base), _lexicon(spark, base), scratch_dir(spark, "replay"), SEED
-    )
+def _replay(spark: SparkSession, base: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    work = f"{out}/replay" if out else scratch_dir(spark, "replay")
+    return batches.replay_guess_batches(spark, _rounds(spark, base), _proposals(spark, base), _lexicon(spark, base), work, SEED)
 
 
-def replay_guess_batches(spark: SparkSession, base: str) -> DataFrame:
-    return _replay(spark, base)[0]
+def replay_guess_batches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``replayed_rounds``; with the same ``out``, a stopped replay goes on where it was."""
+    return _store(spark, _replay(spark, base, out)[0], out, "replayed_rounds")
 
 
 def classify_proposals(spark: SparkSession, base: str) -> DataFrame:
@@ -295,8 +326,10 @@ def guess_batch_effects(spark: SparkSession, base: str) -> DataFrame:
 
 # -- screens ---------------------------------------------------------------------------
 
-def render_round_screens(spark: SparkSession, base: str) -> DataFrame:
-    return reports.render_round_screens(_state(spark, base), read_table(spark, base, "templates"), THEME, TITLE)
+def render_round_screens(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``screens``, one text report in each row."""
+    screens = reports.render_round_screens(_state(spark, base), read_table(spark, base, "templates"), THEME, TITLE)
+    return _store(spark, screens, out, "screens")
 
 
 def screen_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -309,16 +342,21 @@ def template_band_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 # -- dictionary ------------------------------------------------------------------------
 
-def build_lexicon(spark: SparkSession, base: str) -> DataFrame:
-    return lex_ops.build_lexicon(read_table(spark, base, "wordlists"))
+def build_lexicon(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``words`` and, for fetches that hold no JSON array, ``unreadable_wordlists``."""
+    words, unreadable = lex_ops.parse_wordlists(read_table(spark, base, "wordlists"))
+    _store(spark, unreadable, out, "unreadable_wordlists")
+    return _store(spark, words, out, "words")
 
 
 def wordlist_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return lex_ops.wordlist_quality_report(read_table(spark, base, "wordlists"))
 
 
-def extend_lexicon(spark: SparkSession, base: str) -> DataFrame:
-    return lex_ops.extend_lexicon(_lexicon(spark, base), lex_ops.build_lexicon(read_table(spark, base, "wordlists")))
+def extend_lexicon(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the new version of ``lexicon``."""
+    new = lex_ops.build_lexicon(read_table(spark, base, "wordlists"))
+    return _store(spark, lex_ops.extend_lexicon(_stored(spark, base, out, "lexicon"), new), out, "lexicon")
 
 
 def duplicate_words(spark: SparkSession, base: str) -> DataFrame:

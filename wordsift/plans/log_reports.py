@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordsift.operators.commands import decode_requests, scan_commands
+from wordsift.operators.commands import chunked_commands, decode_requests, scan_commands
 from wordsift.sources.tables import REQUEST_KEY, distinct_requests
 
 
@@ -71,8 +71,7 @@ def late_arrival_report(requests: DataFrame, late_after_s: float = 300.0) -> Dat
 
 def round_durations(requests: DataFrame) -> DataFrame:
     """Per started round: requests, first and last client time, and the span in seconds."""
-    d = decoded(requests).select("player_id", "seq", "ts", "kind", "arg", "reject")
-    r = scan_commands(d).filter(F.col("round_no") > 0)
+    r = scan_commands(chunked_commands(requests)).filter(F.col("round_no") > 0)
     out = r.groupBy("player_id", "round_no").agg(
         F.count(F.lit(1)).alias("n_requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
