@@ -102,9 +102,12 @@ def scan_commands(commands: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     ``reject``.  The scan runs in two levels, chunk summaries then rows, so a
     player with a third of all requests is still spread over many tasks.
     Commands that ``chunked_commands`` has dealt out keep their chunks.
+    Commands without a player or ``seq`` belong to no round and are left out.
     """
     if "seq_chunk" not in commands.columns:
         commands = commands.withColumn("seq_chunk", F.floor(F.col("seq") / F.lit(chunk)).cast("long"))
+    # The join below would test one of its sides for nulls only, and so keep the two from sharing one shuffle.
+    commands = commands.filter(F.col("player_id").isNotNull() & F.col("seq_chunk").isNotNull())
     c = commands.withColumn("_is_start", (F.col("kind") == "start").cast("long")).withColumn(
         "_lvl", accepted_level()
     )
