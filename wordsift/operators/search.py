@@ -303,20 +303,22 @@ def candidate_split(state: DataFrame, proposals: DataFrame, lexicon: DataFrame)
     )
 
 
-def draw_from_pool(
-    state: DataFrame, props: DataFrame, lexicon: DataFrame, seed: int, pool_has_letter: Column
-) -> DataFrame:
+def draw_from_pool(proposals: DataFrame, lexicon: DataFrame | LexiconIndex, seed: int) -> DataFrame:
     """Per proposal: the pool row with the smallest md5 of '<seed>:swap:<player>:<round>:<L>:<word_id>'.
 
-    ``props`` has batch_id, player_id, round_no, L and the columns ``pool_has_letter``
-    reads (it decides, per proposal, whether the pool keeps candidates with L
-    or without it).  Returns batch_id, player_id, round_no, drawn_id, pool_size.
+    ``proposals`` are rounds in their state with ``batch_id``, the letter ``L``
+    and ``with_letter``, which says whether the pool keeps the candidates with
+    L or those without it.  Returns batch_id, player_id, round_no, drawn_id,
+    pool_size.
     """
-    rounds_needed = state.join(props.select(*ROUND_KEY).distinct(), ROUND_KEY, "left_semi")
-    pats = round_patterns(rounds_needed)
-    cands = match_patterns(pats, lexicon, True, ["p.player_id", "p.round_no", "w.word_id", "w.bits"])
-    pool = cands.join(props, ROUND_KEY).withColumn("_has", F.col("bits").bitwiseAND(bit_of(F.col("L"))) != 0)
-    pool = pool.filter(pool_has_letter)
+    wanted = F.when(F.col("with_letter"), bit_of(F.col("L"))).otherwise(F.lit(0).cast("long"))
+    patterns = round_patterns(
+        proposals.withColumn("letter_bit", bit_of(F.col("L"))).withColumn("wanted_bit", wanted),
+        ["batch_id", "L", "letter_bit", "wanted_bit"],
+    )
+    keep = ["p.batch_id", "p.player_id", "p.round_no", "p.L", "p.letter_bit", "p.wanted_bit", "w.word_id", "w.bits"]
+    pool = match_patterns(patterns, lexicon, True, keep)
+    pool = pool.filter(F.col("bits").bitwiseAND(F.col("letter_bit")) == F.col("wanted_bit"))
     h = F.md5(draw_text(seed, "swap", F.col("player_id"), F.col("round_no"), F.col("L"), F.col("word_id")))
     return pool.groupBy("batch_id", *ROUND_KEY).agg(
         F.min_by("word_id", h).alias("drawn_id"), F.count(F.lit(1)).alias("pool_size")
