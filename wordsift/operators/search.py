@@ -32,6 +32,7 @@ from wordsift.functions.letters import (
     letter_bits,
     pow2,
 )
+from wordsift.operators.state import mask_of, misses_of
 from wordsift.sources.tables import ROUND_KEY
 
 
@@ -154,6 +155,12 @@ def round_candidates(state: DataFrame, lexicon: DataFrame) -> DataFrame:
     return match_patterns(pats, lexicon, True, ["p.player_id", "p.round_no", "w.word_id", "w.word"])
 
 
+def _letter_counts(ok: Column) -> Column:
+    """How many of the words that are ``ok`` hold each letter, from their letter sets ``bits``."""
+    counts = [F.sum(F.when(ok, has_bit("bits", i)).otherwise(F.lit(0))) for i in range(26)]
+    return F.array(*counts).alias("letter_counts")
+
+
 def candidate_letter_counts(state: DataFrame, lexicon: DataFrame, with_pattern_count: bool = False) -> DataFrame:
     """Per round with a target: ``n_candidates``, ``guess_bits`` and ``letter_counts``.
 
@@ -168,9 +175,7 @@ def candidate_letter_counts(state: DataFrame, lexicon: DataFrame, with_pattern_c
     aggs = [
         F.max("guess_bits").alias("guess_bits"),
         F.count_if(ok).alias("n_candidates"),
-        F.array(*[F.sum(F.when(ok, has_bit("bits", i)).otherwise(F.lit(0))) for i in range(26)]).alias(
-            "letter_counts"
-        ),
+        _letter_counts(ok),
     ]
     if with_pattern_count:
         aggs.append(F.count(F.lit(1)).alias("n_pattern"))
@@ -192,11 +197,11 @@ def candidate_counts(rounds: DataFrame, state: DataFrame, lexicon: DataFrame) ->
     )
 
 
-def hints_from_counts(counts: DataFrame) -> DataFrame:
-    """Hint rows (letter, n_words, hint_rank) for untried letters found in a candidate.
+def _ranked_letters() -> Column:
+    """Untried letters found in a candidate, from ``letter_counts`` and ``guess_bits``.
 
-    Ranks come from sorting at most 26 entries inside the row: larger counts
-    first, ties to the earlier letter.
+    At most 26 entries are sorted inside the row: larger counts first, ties to
+    the earlier letter.
     """
     entries = F.array(
         *[
@@ -209,8 +214,12 @@ def hints_from_counts(counts: DataFrame) -> DataFrame:
             for i, c in enumerate(UPPER)
         ]
     )
-    kept = F.sort_array(F.filter(entries, lambda e: (e["n"] > 0) & (e["tried"] == 0)))
-    ex = counts.select(*ROUND_KEY, "n_candidates", F.posexplode(kept).alias("pos", "e"))
+    return F.sort_array(F.filter(entries, lambda e: (e["n"] > 0) & (e["tried"] == 0)))
+
+
+def hints_from_counts(counts: DataFrame) -> DataFrame:
+    """Hint rows (letter, n_words, hint_rank) for untried letters found in a candidate."""
+    ex = counts.select(*ROUND_KEY, "n_candidates", F.posexplode(_ranked_letters()).alias("pos", "e"))
     return ex.select(
         *ROUND_KEY,
         F.col("e.letter").alias("letter"),
@@ -229,6 +238,27 @@ def top_hint_per_round(state: DataFrame, lexicon: DataFrame) -> DataFrame:
     return h.filter(F.col("hint_rank") == 1).select(*ROUND_KEY, "letter", "n_words", "n_candidates")
 
 
+def seen_pattern(target: Column, guesses: Column) -> list[Column]:
+    """What a player knows after ``guesses``: the ``mask`` and the set of missed letters, ``miss_bits``."""
+    return [mask_of(target, guesses).alias("mask"), letter_array_bits(misses_of(target, guesses)).alias("miss_bits")]
+
+
+def judge_patterns(patterns: DataFrame, lexicon: DataFrame | LexiconIndex) -> DataFrame:
+    """Each distinct (mask, miss_bits) with its ``n_candidates`` and ``top_letter``, the best hint.
+
+    Rounds in an early state share few patterns, so jobs over every guess ask
+    for each pattern once.  Patterns without a candidate are left out;
+    ``top_letter`` is null where no untried letter is in a candidate.
+    """
+    asked = patterns.select("mask", "miss_bits").distinct()
+    asked = asked.select("*", F.length("mask").alias("len"), letter_bits("mask").alias("hit_bits"))
+    found = match_patterns(asked, lexicon, True, ["p.mask", "p.miss_bits", "w.bits"])
+    counts = found.groupBy("mask", "miss_bits").agg(F.count("*").alias("n_candidates"), _letter_counts(F.lit(True)))
+    counts = counts.withColumn("guess_bits", letter_bits("mask").bitwiseOR(F.col("miss_bits")))
+    top = F.get(_ranked_letters(), F.lit(0))["letter"]
+    return counts.select("mask", "miss_bits", "n_candidates", top.alias("top_letter"))
+
+
 def letter_hints(state: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Hint rows plus ``words``: the candidates holding the letter, by word_id, joined by ', '."""
     pats = round_patterns(state, ["guesses"])

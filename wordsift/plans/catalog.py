@@ -134,6 +134,10 @@ def round_durations(spark: SparkSession, base: str) -> DataFrame:
     return log_reports.round_durations(read_table(spark, base, "requests"))
 
 
+def session_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return log_reports.session_gaps(read_table(spark, base, "requests"))
+
+
 # -- log reports -----------------------------------------------------------------------
 
 def requests_by_kind_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -271,6 +275,10 @@ def top_hint_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return round_reports.top_hint_accuracy(_state(spark, base), _lexicon(spark, base))
 
 
+def hint_follow_rate(spark: SparkSession, base: str) -> DataFrame:
+    return round_reports.hint_follow_rate(_state(spark, base), _lexicon(spark, base))
+
+
 # -- proposals and batches -------------------------------------------------------------
 
 def _proposals(spark: SparkSession, base: str) -> DataFrame:
@@ -307,6 +315,12 @@ def replay_guess_batches(spark: SparkSession, base: str, out: str | None = None)
     return _store(spark, _replay(spark, base, out)[0], out, "replayed_rounds")
 
 
+def swap_pressure(spark: SparkSession, base: str) -> DataFrame:
+    work, rounds, lex = scratch_dir(spark, "replay"), _rounds(spark, base), _lexicon(spark, base)
+    batches.replay_guess_batches(spark, rounds, _proposals(spark, base), lex, work, SEED)
+    return batches.swap_pressure(rounds, batches.replayed_changes(spark, work), lex)
+
+
 def classify_proposals(spark: SparkSession, base: str) -> DataFrame:
     return _replay(spark, base)[1]
 

@@ -8,10 +8,11 @@ more than any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsift.operators.commands import chunked_commands, decode_requests, scan_commands
+from wordsift.session import saved
 from wordsift.sources.tables import REQUEST_KEY, distinct_requests
 
 
@@ -80,6 +81,39 @@ def round_durations(requests: DataFrame) -> DataFrame:
     )
 
 
+def session_gaps(requests: DataFrame, idle_s: int = 1800) -> DataFrame:
+    """Idle time before each round, and the sittings that longer gaps split a player's rounds into.
+
+    A round's ``gap_s`` runs from the latest end of the player's earlier
+    rounds, in order of their start by client time, and is negative where
+    rounds overlap.  Both running values are scanned per player and hour, on
+    top of one summary row for each hour, so that no task sorts a whole player.
+    """
+    rounds = saved(round_durations(requests).select("player_id", "round_no", "first_ts", "last_ts"))
+    rounds = rounds.withColumn("hour", F.date_trunc("hour", "first_ts"))
+    hour = ["player_id", "hour"]
+    hours_before = Window.partitionBy("player_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*hour).orderBy("first_ts", "round_no")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+
+    ends = rounds.groupBy(*hour).agg(F.max("last_ts").alias("end"))
+    ends = ends.select(*hour, F.max("end").over(hours_before).alias("end_before"))
+    idle_from = F.greatest("end_before", F.max("last_ts").over(earlier))
+    gaps = rounds.join(ends, hour).withColumn(
+        "gap_s", (F.unix_micros("first_ts") - F.unix_micros(idle_from)) / 1_000_000.0
+    )
+    gaps = saved(gaps.withColumn("opens", (F.col("gap_s").isNull() | (F.col("gap_s") > idle_s)).cast("long")))
+
+    opened = gaps.groupBy(*hour).agg(F.sum("opens").alias("n"))
+    opened = opened.select(*hour, F.coalesce(F.sum("n").over(hours_before), F.lit(0)).alias("opened_before"))
+    within = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    sittings = gaps.join(opened, hour).withColumn("sitting_no", F.col("opened_before") + F.sum("opens").over(within))
+    sizes = sittings.groupBy("player_id", "sitting_no").agg(F.count("*").alias("sitting_rounds"))
+    return sittings.join(sizes, ["player_id", "sitting_no"]).select(
+        "player_id", "round_no", "first_ts", "gap_s", "sitting_no", "sitting_rounds"
+    )
+
+
 def approx_daily_players(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct players per day by HyperLogLog++ (any request counts; copies change nothing)."""
     return requests.groupBy(day_of("ts").alias("day")).agg(
