@@ -14,6 +14,8 @@ window partitioned by (player, chunk).  No task ever holds a whole player.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,39 +153,67 @@ def round_assignment(commands: DataFrame) -> DataFrame:
     return scan_commands(commands).select("player_id", "seq", "round_no")
 
 
-def _fold_guesses(ops: Column) -> Column:
-    """Replay (seq, kind, arg) structs in order: guesses append new letters, undo pops."""
-    empty = F.array().cast("array<string>")
-    return F.aggregate(
-        F.array_sort(ops),
-        empty,
-        lambda acc, x: F.when(
-            x["kind"] == "undo",
-            F.when(F.size(acc) == 0, acc).otherwise(F.slice(acc, 1, F.size(acc) - 1)),
+def _fold_guesses(
+    ops: Column,
+    noted: Column,
+    on_guess: Callable[[Column, Column, Column], Column] = lambda noted, guesses, op: noted,
+    on_undo: Callable[[Column], Column] = lambda noted: noted,
+) -> Column:
+    """Replay (seq, kind, arg) structs in order: guesses append new letters, undo removes the last.
+
+    Returns a struct of ``guesses`` and what was ``noted``: it starts as given,
+    and changes by ``on_guess`` (with the guesses before the new letter) and
+    ``on_undo`` where they had an effect.
+    """
+
+    def step(acc: Column, op: Column) -> Column:
+        guesses = acc["guesses"]
+        undone = F.struct(
+            F.slice(guesses, F.lit(1), F.size(guesses) - 1).alias("guesses"), on_undo(acc["noted"]).alias("noted")
         )
-        .when(F.array_contains(acc, x["arg"]), acc)
-        .otherwise(F.concat(acc, F.array(x["arg"]))),
-    )
+        added = F.struct(
+            F.array_append(guesses, op["arg"]).alias("guesses"), on_guess(acc["noted"], guesses, op).alias("noted")
+        )
+        is_undo = op["kind"] == "undo"
+        idle = F.when(is_undo, F.size(guesses) == 0).otherwise(F.array_contains(guesses, op["arg"]))
+        return F.when(idle, acc).when(is_undo, undone).otherwise(added)
+
+    start = F.struct(F.array().cast("array<string>").alias("guesses"), noted.alias("noted"))
+    return F.aggregate(F.array_sort(ops), start, step)
+
+
+def _played() -> Column:
+    """Only accepted guesses and undos of started rounds change a round's guesses."""
+    accepted_guess = (F.col("kind") == "guess") & F.col("reject").isNull()
+    return (F.col("round_no") > 0) & (accepted_guess | (F.col("kind") == "undo"))
 
 
-def replay_rounds(scanned: DataFrame) -> DataFrame:
-    """Group scanned commands into rounds: level at the last command, guesses, last_seq.
+def replay_rounds(scanned: DataFrame, with_appended: bool = False) -> DataFrame:
+    """Group scanned commands into rounds: level at the last command, guesses, last_seq, last_ts.
 
-    Only accepted guesses and undos of started rounds enter the fold, so the
-    per-round list is bounded by the round's own play.
+    On request ``appended`` lists every guess that added a letter, also those
+    undone later: the ``letter``, the ``level`` in force and the guesses ``before``.
     """
-    relevant = (F.col("round_no") > 0) & (
-        ((F.col("kind") == "guess") & F.col("reject").isNull()) | (F.col("kind") == "undo")
-    )
+    op = ["seq", "kind", "arg", *(["level"] if with_appended else [])]
     grouped = scanned.groupBy(*ROUND_KEY).agg(
         F.max("seq").alias("last_seq"),
         F.max("ts").alias("last_ts"),
         F.max_by("level", "seq").alias("level"),
-        F.collect_list(F.when(relevant, F.struct("seq", "kind", "arg"))).alias("_ops"),
-    )
-    return grouped.select(
-        *ROUND_KEY, "level", _fold_guesses(F.col("_ops")).alias("guesses"), "last_seq", "last_ts"
+        F.collect_list(F.when(_played(), F.struct(*op))).alias("_ops"),
     )
+    if with_appended:
+        folded = _fold_guesses(
+            F.col("_ops"),
+            F.array().cast("array<struct<letter: string, level: string, before: array<string>>>"),
+            lambda noted, guesses, op: F.array_append(
+                noted, F.struct(op["arg"].alias("letter"), op["level"].alias("level"), guesses.alias("before"))
+            ),
+        )
+    else:
+        folded = _fold_guesses(F.col("_ops"), F.lit(0))
+    out = grouped.withColumn("_folded", folded)
+    appended = [F.col("_folded.noted").alias("appended")] if with_appended else []
+    return out.select(*ROUND_KEY, "level", F.col("_folded.guesses").alias("guesses"), "last_seq", "last_ts", *appended)
 
 
 def dense_positions(lexicon: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
@@ -269,28 +299,12 @@ def level_switches(commands: DataFrame) -> DataFrame:
 def undo_usage(requests: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     """Per player: undo commands, and how many removed a letter (the guess list was non-empty)."""
     scanned = scan_commands(chunked_commands(requests, chunk))
-    relevant = (F.col("round_no") > 0) & (
-        ((F.col("kind") == "guess") & F.col("reject").isNull()) | (F.col("kind") == "undo")
-    )
-    # Replay each round's stack of (size before, kind) to see whether an undo had a letter to remove.
     per_round = scanned.groupBy(*ROUND_KEY).agg(
         F.sum((F.col("kind") == "undo").cast("long")).alias("n_undo"),
-        F.collect_list(F.when(relevant, F.struct("seq", "kind", "arg"))).alias("_ops"),
-    )
-    init = F.struct(F.array().cast("array<string>").alias("g"), F.lit(0).cast("long").alias("eff"))
-    folded = F.aggregate(
-        F.array_sort(F.col("_ops")),
-        init,
-        lambda acc, x: F.when(
-            x["kind"] == "undo",
-            F.when(F.size(acc["g"]) == 0, acc).otherwise(
-                F.struct(F.slice(acc["g"], 1, F.size(acc["g"]) - 1).alias("g"), (acc["eff"] + 1).alias("eff"))
-            ),
-        )
-        .when(F.array_contains(acc["g"], x["arg"]), acc)
-        .otherwise(F.struct(F.concat(acc["g"], F.array(x["arg"])).alias("g"), acc["eff"].alias("eff"))),
+        F.collect_list(F.when(_played(), F.struct("seq", "kind", "arg"))).alias("_ops"),
     )
-    per_round = per_round.select("player_id", "n_undo", folded["eff"].alias("n_effective"))
+    folded = _fold_guesses(F.col("_ops"), F.lit(0).cast("long"), on_undo=lambda noted: noted + 1)
+    per_round = per_round.select("player_id", "n_undo", folded["noted"].alias("n_effective"))
     out = per_round.groupBy("player_id").agg(
         F.sum("n_undo").cast("long").alias("n_undo"), F.sum("n_effective").cast("long").alias("n_effective")
     )

@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.operators import batches, combinations, commands, lexicon as lex_ops, reports, search, state
+from wordsift.operators import batches, combinations, commands, hint_play, lexicon as lex_ops, log_replay, reports, search, state
 from wordsift.plans import log_reports, merges, round_reports
-from wordsift.session import scratch_dir
+from wordsift.session import saved, scratch_dir
 from wordsift.sources.tables import ROUND_KEY, distinct_proposals, distinct_rounds, read_table
 from wordsift.sources.versions import read_stored, store
 
@@ -63,10 +63,10 @@ def _rebuilt_state(spark: SparkSession, base: str) -> DataFrame:
 # -- commands and rounds from the log ------------------------------------------------
 
 def ingest_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Writes ``commands`` and, with their reasons, ``rejected_commands``."""
-    found = _store(spark, commands.ingest_requests(read_table(spark, base, "requests")), out, "commands")
-    _store(spark, found.filter(F.col("reject").isNotNull()), out, "rejected_commands")
-    return found
+    """Writes the accepted ``commands`` and, with their reasons, ``rejected_commands``; returns both."""
+    found = saved(commands.ingest_requests(read_table(spark, base, "requests")))
+    accepted = _store(spark, found.filter(F.col("reject").isNull()), out, "commands")
+    return accepted.union(_store(spark, found.filter(F.col("reject").isNotNull()), out, "rejected_commands"))
 
 
 def level_timeline(spark: SparkSession, base: str) -> DataFrame:
@@ -130,6 +130,38 @@ def upsert_player_levels(spark: SparkSession, base: str, out: str | None = None)
     return _store(spark, merged, out, "player_levels")
 
 
+def replay_request_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes ``log_rounds``."""
+    work = scratch_dir(spark, "log-replay")
+    replayed = log_replay.replay_request_log(read_table(spark, base, "requests"), _lexicon(spark, base), work, SEED)
+    return _store(spark, replayed, out, "log_rounds")
+
+
+def refresh_game_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Bring all stored tables up to date from the log and the guess batches, and report what was written.
+
+    Writes ``commands``, ``rejected_commands``, ``player_levels``, ``rounds``
+    and ``orphan_proposals``.  A stopped run is simply started again: each
+    table is replaced as a whole, and letters a round already has are not
+    applied twice.
+    """
+    out = out or scratch_dir(spark, "tables")
+    old_levels, old_rounds = _stored(spark, base, out, "player_levels"), distinct_rounds(_stored(spark, base, out, "rounds"))
+    ingest_requests(spark, base, out)
+    levels = upsert_player_levels(spark, base, out)
+    requests, lex, props = read_table(spark, base, "requests"), _lexicon(spark, base), _proposals(spark, base)
+    rebuilt = commands.rebuild_rounds(requests, lex, SEED, with_last_ts=True)
+    merged = saved(merges.merge_rebuilt_rounds(old_rounds, rebuilt))
+    orphans = _store(spark, batches.orphan_proposals(props, merged), out, "orphan_proposals")
+    replayed = batches.replay_guess_batches(spark, merged, props, lex, scratch_dir(spark, "replay"), SEED)[0]
+    rounds = _store(spark, replayed, out, "rounds")
+    report = merges.count_changes("player_levels", levels, old_levels, ["player_id"])
+    report = report.union(merges.count_changes("rounds", rounds, old_rounds, ROUND_KEY))
+    for name in ("commands", "rejected_commands"):
+        report = report.union(merges.count_changes(name, read_stored(spark, f"{out}/{name}")))
+    return report.union(merges.count_changes("orphan_proposals", orphans))
+
+
 def round_durations(spark: SparkSession, base: str) -> DataFrame:
     return log_reports.round_durations(read_table(spark, base, "requests"))
 
@@ -385,6 +417,10 @@ def lexicon_letter_coverage(spark: SparkSession, base: str) -> DataFrame:
     return lex_ops.lexicon_letter_coverage(_lexicon(spark, base))
 
 
+def rate_words_by_hints(spark: SparkSession, base: str) -> DataFrame:
+    return hint_play.rate_words_by_hints(_lexicon(spark, base))
+
+
 def letter_position_families(spark: SparkSession, base: str) -> DataFrame:
     return lex_ops.letter_position_families(_lexicon(spark, base), "E")
 
