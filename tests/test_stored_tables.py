@@ -11,7 +11,6 @@ from wordsift.sources.tables import read_table
 from wordsift.sources.versions import latest_version, read_stored, store
 
 WRITERS = {
-    "ingest_requests": "commands",
     "rebuild_rounds": "rebuilt_rounds",
     "rebuilt_round_state": "rebuilt_round_state",
     "derive_round_state": "round_state",
@@ -42,11 +41,16 @@ def test_second_run_leaves_the_same_table(spark, small_dir, tmp_path, job):
     assert first and as_rows(read_stored(spark, f"{tmp_path}/{WRITERS[job]}").collect()) == first
 
 
+def test_requests_are_stored_once_however_often_the_job_runs(spark, small_dir, tmp_path):
+    first = as_rows(catalog.ingest_requests(spark, small_dir, str(tmp_path)).collect())
+    catalog.ingest_requests(spark, small_dir, str(tmp_path))
+    accepted, rejected = (read_stored(spark, f"{tmp_path}/{name}") for name in ("commands", "rejected_commands"))
+    assert accepted.filter("reject is not null").isEmpty() and rejected.filter("reject is null").isEmpty()
+    assert not rejected.isEmpty() and as_rows(accepted.union(rejected).collect()) == first
+
+
 def test_rows_set_aside(spark, small_dir, tmp_path):
     out = str(tmp_path)
-    found = catalog.ingest_requests(spark, small_dir, out)
-    rejected = read_stored(spark, f"{out}/rejected_commands")
-    assert rejected.count() == found.filter("reject is not null").count() > 0
     catalog.build_lexicon(spark, small_dir, out)
     report = catalog.wordlist_quality_report(spark, small_dir).filter("status != 'ok'")
     assert as_rows(read_stored(spark, f"{out}/unreadable_wordlists").collect()) == as_rows(
