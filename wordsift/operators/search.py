@@ -203,18 +203,16 @@ def _ranked_letters() -> Column:
     At most 26 entries are sorted inside the row: larger counts first, ties to
     the earlier letter.
     """
-    entries = F.array(
-        *[
-            F.struct(
-                (-F.col("letter_counts")[i]).alias("neg"),
-                F.lit(c).alias("letter"),
-                F.col("letter_counts")[i].alias("n"),
-                has_bit("guess_bits", i).alias("tried"),
-            )
-            for i, c in enumerate(UPPER)
-        ]
-    )
-    return F.sort_array(F.filter(entries, lambda e: (e["n"] > 0) & (e["tried"] == 0)))
+
+    def entry(n: Column, i: Column) -> Column:
+        return F.struct(
+            (-n).alias("neg"),
+            F.substr(F.lit(UPPER), i + 1, F.lit(1)).alias("letter"),
+            n.alias("n"),
+            bit_set("guess_bits", i).alias("tried"),
+        )
+
+    return F.sort_array(F.filter(F.transform("letter_counts", entry), lambda e: (e["n"] > 0) & ~e["tried"]))
 
 
 def hints_from_counts(counts: DataFrame) -> DataFrame:
@@ -251,10 +249,13 @@ def judge_patterns(patterns: DataFrame, lexicon: DataFrame | LexiconIndex) -> Da
     ``top_letter`` is null where no untried letter is in a candidate.
     """
     asked = patterns.select("mask", "miss_bits").distinct()
-    asked = asked.select("*", F.length("mask").alias("len"), letter_bits("mask").alias("hit_bits"))
-    found = match_patterns(asked, lexicon, True, ["p.mask", "p.miss_bits", "w.bits"])
-    counts = found.groupBy("mask", "miss_bits").agg(F.count("*").alias("n_candidates"), _letter_counts(F.lit(True)))
-    counts = counts.withColumn("guess_bits", letter_bits("mask").bitwiseOR(F.col("miss_bits")))
+    asked = asked.select("*", F.length("mask").alias("len"), letter_array_bits(F.split("mask", "")).alias("hit_bits"))
+    found = match_patterns(asked, lexicon, True, ["p.mask", "p.miss_bits", "p.hit_bits", "w.bits"])
+    counts = found.groupBy("mask", "miss_bits").agg(
+        F.count("*").alias("n_candidates"),
+        F.max(F.col("hit_bits").bitwiseOR(F.col("miss_bits"))).alias("guess_bits"),
+        _letter_counts(F.lit(True)),
+    )
     top = F.get(_ranked_letters(), F.lit(0))["letter"]
     return counts.select("mask", "miss_bits", "n_candidates", top.alias("top_letter"))
 
