@@ -1,4 +1,4 @@
-"""Helpers the corpus operators share: lineage cuts, free column names, bounded slices of texts."""
+"""Helpers the corpus operators share: free column names, bounded slices of texts."""
 
 from __future__ import annotations
 
@@ -7,22 +7,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsift.session import checkpoint_root
-
 # Characters of text that one vectorised step inside a task works on.
 SLICE_CHARS = 2_000_000
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and go on from there.
-
-    Later steps read the files, so a lost executor costs no recomputation of
-    what came before.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added while a column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}

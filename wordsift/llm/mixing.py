@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsift.functions.joins import fits_broadcast
-from wordsift.llm.frames import free_name, saved
+from wordsift.llm.frames import free_name
+from wordsift.session import saved
 
 BLOCKS = 1000
 

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsift.llm.frames import column_or_null, saved, slices
+from wordsift.llm.frames import column_or_null, slices
+from wordsift.session import saved
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordsift.llm.components import components
-from wordsift.llm.frames import free_name, saved
+from wordsift.llm.frames import free_name
+from wordsift.session import saved
 
 MOST_BITS = 4
 SMALL_GROUP = 16
