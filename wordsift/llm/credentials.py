@@ -20,9 +20,16 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CONTEXT = re.compile(
-    r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_-]?key|private[_-]?key))\b["']?"""
-    r"""[\x20\t]*(?:=>|[:=]|\bis\b)[\x20\t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))"""
+# A credential's name, with what is joined to it: DB_PASSWORD, clientSecret, aws_secret_access_key.  Short words count
+# only where a part of the name begins, so that "compass" is none.
+NAME = re.compile(
+    r"""(?:(?ai:password|passwd|secret|token|api[_-]?key)"""
+    r"""|(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z]))"""
+    r"""(?ai:pass(?:phrase|code)?|pwd|credentials?|private[_-]?key))"""
+    r"""(?:(?:[0-9]|[_.-](?=[A-Za-z0-9])|(?<=[a-z])[A-Z]|(?<=[A-Z])[A-Z](?=[a-z]))[A-Za-z0-9_.-]*+)?"""
+)
+VALUE = re.compile(
+    r"""["']?[\x20\t]*(?:=>|[:=]|\bis\b)[\x20\t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))"""
 )
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "credential", "apikey", "api_key", "api-key", "private")
 KINDS = ("assign", "access", "hex", "guess")
@@ -106,7 +113,9 @@ def find_secrets(text: str, least_log10: float) -> list[tuple[str, int, int, int
     found += [("hex", m.start(), m.end(), m.start(), None) for m in HEX.finditer(text)]
     if any(hint in lower for hint in CONTEXT_HINTS):
         known = list(found)
-        for m in CONTEXT.finditer(text):
+        for name in NAME.finditer(text):
+            if not (m := VALUE.match(text, name.end())):
+                continue
             value = m[m.lastindex].rstrip(".,:!?)")
             start = m.start(m.lastindex)
             end = start + len(value)
