@@ -22,10 +22,11 @@ INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd m
              " time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NO_TEXT = set("script style title noscript template textarea select option button svg math iframe object".split())
-ASIDE_TAGS = set("nav footer aside form dialog menu".split())
+ASIDE_TAGS = set("nav footer aside dialog menu".split())
 ASIDE_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo promoted related share
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+MODIFIERS = set("has no with without".split())  # "has-sidebar" tells what else the page has, not what the part is
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert".split())
 
 # Labelled blocks: words, share of words in links, the same of the block before and of the block after, whether the
@@ -38,8 +39,16 @@ LABELLED = np.array([
     (9, 0.0, 8, 0.0, 60, 0.0, 0, 1, 1), (1, 0.0, 5, 0.0, 40, 0.0, 0, 1, 1), (3, 0.0, 50, 0.0, 2, 0.0, 0, 1, 1),
     (60, 0.0, 9, 0.0, 80, 0.0, 0, 1, 1), (120, 0.1, 60, 0.0, 30, 0.0, 0, 1, 1), (18, 0.3, 70, 0.0, 14, 0.0, 0, 1, 1),
     (2, 0.0, 12, 0.0, 10, 0.0, 0, 1, 1), (6, 1.0, 80, 0.0, 70, 0.0, 0, 1, 1), (35, 0.0, 1, 1.0, 0, 0.0, 0, 1, 1),
-    (40, 0.0, 30, 0.0, 3, 1.0, 0, 1, 1), (12, 0.0, 80, 0.0, 2, 1.0, 0, 1, 1), (3, 1.0, 90, 0.0, 2, 1.0, 0, 1, 1),
-    (5, 0.6, 4, 1.0, 7, 1.0, 0, 1, 1), (2, 1.0, 3, 1.0, 1, 1.0, 0, 1, 1), (90, 0.5, 0, 0.0, 4, 1.0, 0, 1, 1),
+    (40, 0.0, 30, 0.0, 3, 1.0, 0, 1, 1), (12, 0.0, 80, 0.0, 2, 1.0, 0, 1, 1), (3, 1.0, 90, 0.0, 2, 1.0, 0, 1, 0),
+    (5, 0.6, 4, 1.0, 7, 1.0, 0, 1, 0), (2, 1.0, 3, 1.0, 1, 1.0, 0, 1, 0), (90, 0.5, 0, 0.0, 4, 1.0, 0, 1, 1),
+    (8, 1.0, 7, 1.0, 9, 1.0, 0, 1, 0), (12, 1.0, 10, 1.0, 60, 0.0, 0, 1, 0), (7, 1.0, 2, 0.0, 8, 1.0, 0, 1, 0),
+    (15, 0.9, 12, 1.0, 3, 0.0, 0, 1, 0), (4, 1.0, 5, 1.0, 0, 0.0, 0, 1, 0), (30, 0.9, 70, 0.0, 25, 0.9, 0, 1, 0),
+    (5, 1.0, 40, 0.0, 55, 0.0, 0, 1, 1), (4, 0.5, 2, 0.0, 8, 0.0, 0, 1, 1), (6, 0.0, 5, 1.0, 4, 1.0, 0, 1, 1),
+    (110, 0.0, 95, 0.0, 130, 0.0, 1, 1, 1), (140, 0.1, 85, 0.0, 100, 0.0, 1, 0, 1), (120, 0.0, 100, 0.1, 90, 0.0, 1, 0, 1),
+    (100, 0.1, 120, 0.0, 90, 0.0, 1, 1, 1), (110, 0.9, 95, 0.0, 100, 0.0, 1, 0, 0), (120, 0.0, 3, 0.0, 4, 0.0, 1, 0, 0),
+    (8, 0.0, 3, 0.0, 100, 0.0, 1, 0, 0), (5, 0.0, 0, 0.0, 140, 0.0, 1, 0, 0), (12, 0.0, 90, 0.0, 120, 0.0, 1, 1, 0),
+    (30, 0.0, 100, 0.0, 150, 0.0, 1, 1, 0), (75, 0.0, 110, 0.0, 130, 0.0, 1, 0, 0), (3, 1.0, 3, 1.0, 80, 0.0, 0, 1, 0),
+    (5, 1.0, 6, 1.0, 50, 0.0, 0, 1, 0), (3, 1.0, 4, 1.0, 70, 0.0, 0, 0, 0), (8, 1.0, 9, 1.0, 120, 0.0, 0, 1, 0),
     (80, 0.0, 7, 0.0, 65, 0.0, 0, 0, 1), (50, 0.0, 60, 0.0, 4, 1.0, 0, 0, 1), (65, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1), (45, 0.1, 90, 0.0, 40, 0.0, 0, 0, 1), (33, 0.0, 2, 1.0, 75, 0.0, 0, 0, 1),
     (28, 0.0, 60, 0.0, 5, 0.0, 0, 0, 1), (150, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (22, 0.0, 40, 0.0, 38, 0.0, 0, 0, 1),
     (8, 0.0, 3, 1.0, 70, 0.0, 0, 0, 1), (7, 0.0, 85, 0.0, 60, 0.0, 0, 0, 1), (5, 0.0, 45, 0.0, 50, 0.0, 0, 0, 1),
@@ -57,13 +66,20 @@ class Block:
     article: bool
 
 
+def names_aside(named: dict[str, str]) -> bool:
+    """Whether a class or the id of a tag names something other than content."""
+    names = (set(re.split(r"[^a-z0-9]+", name)) for name in f"{named.get('class', '')} {named.get('id', '')}".lower().split())
+    return any(words & ASIDE_WORDS and not words & MODIFIERS for words in names)
+
+
 class Blocks(HTMLParser):
     """Collects the text blocks of a page; unclosed and stray tags are tolerated."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, no text, marked, article
+        # Tag, whether it has no text, is marked by a tag or role, is marked by a name or form, and is in an article.
+        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
         self.pieces: list[tuple[str, bool]] = []
         self.links = 0
 
@@ -75,12 +91,14 @@ class Blocks(HTMLParser):
         self.links += tag == "a"
         if tag in VOID:
             return
-        _, no_text, marked, article = self.open[-1]
+        _, no_text, marked, wrapped, article = self.open[-1]
         named = {k: v or "" for k, v in attrs}
-        words = set(re.split(r"[^a-z0-9]+", f"{named.get('class', '')} {named.get('id', '')}".lower()))
         marked |= tag in ASIDE_TAGS or (tag == "header" and not article) or named.get("role") in ASIDE_ROLES
-        marked |= bool(words & ASIDE_WORDS) and tag not in ("html", "body", "main", "article")
-        self.open.append((tag, no_text or tag in NO_TEXT, marked, article or tag in ("article", "main")))
+        if tag in ("article", "main"):
+            wrapped &= names_aside(named)  # a comment among comments, but not the article of a page with a sidebar
+        elif tag not in ("html", "body"):
+            wrapped |= tag == "form" or names_aside(named)
+        self.open.append((tag, no_text or tag in NO_TEXT, marked, wrapped, article or tag in ("article", "main")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -103,8 +121,8 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(t for t, _ in self.pieces).split()):
             linked = sum(len(t.split()) for t, in_link in self.pieces if in_link)
-            _, _, marked, article = self.open[-1]
-            self.blocks.append(Block(text, min(1.0, linked / len(text.split())), marked, article))
+            _, _, marked, wrapped, article = self.open[-1]
+            self.blocks.append(Block(text, min(1.0, linked / len(text.split())), marked or wrapped, article))
         self.pieces = []
 
 
