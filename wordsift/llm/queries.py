@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wordsift.llm import credentials, fingerprints, hosts, main_text, mixing, packing, quality, simhash, toxicity
 from wordsift.llm.token_counts import token_count
 from wordsift.llm.word_tokens import read_tokenizer
+from wordsift.session import saved
 
 SEQUENCE_TOKENS = 1024
 URL_RULES = {
@@ -44,11 +45,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    net = toxicity.fit(toxicity.labelled_sample(docs, labels))
-    scored = docs.select("doc_id", "lang", held_out.alias("held_out"), toxicity.toxicity_score("text", net).alias("score"))
-    rejected = F.col("score") >= toxicity.threshold_of(F.col("lang"), net)
+    sample = toxicity.labelled_sample(docs, labels)
+    net = toxicity.fit(sample)
+    scored = saved(docs.select("doc_id", "lang", held_out.alias("held_out"), toxicity.toxicity_logit("text", net).alias("logit")))
+    toxicity.set_thresholds(net, toxicity.score_counts(scored, labels, sample))
+    score = toxicity.score_of(F.col("logit"), net)
+    rejected = toxicity.is_toxic(F.col("logit"), F.col("lang"), net)
     return scored.select(
-        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), rejected.alias("rejected")
+        "doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), rejected.alias("rejected")
     )
 
 

@@ -4,8 +4,9 @@ Words are embedded through hashes of the word and of its first and last
 letters, so that unseen forms of a known word are recognised.  Filters over
 one, two and three words in a row are followed by the maximum over the text:
 one insult in a long text counts as much as in a short one.  The network is
-trained with numpy on a bounded sample of labelled documents, and a threshold
-is then set for each language on documents held back from training.
+trained with numpy on a bounded sample of labelled documents.  A threshold is
+then set for each language on all other labelled documents, long ones too, from
+counts of their scores.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordsift.llm.frames import column_or_null, free_name, slices
+from wordsift.session import scratch_dir
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 12, 8, (1, 2, 3)
 PAD = max(WIDTHS)
+STEPS = 64  # cells of the score counts for each unit of a logit
 PUNCTUATION = ".,;:!?\"'()[]{}#*$%&|<>"
 
 
@@ -53,14 +56,14 @@ def numbered(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Network:
-    """The weights; ``thresholds`` has the least toxic score by language, that under None holds for all others."""
+    """The weights; ``thresholds`` has the least toxic logit by language, that under None holds for all others."""
 
     embeddings: np.ndarray
     filters: np.ndarray  # one (SIZE, FILTERS) matrix for each place in each width
     bias: np.ndarray
     out: np.ndarray
     shift: float = 0.0
-    thresholds: dict[str | None, float] = field(default_factory=lambda: {None: 0.5})
+    thresholds: dict[str | None, float] = field(default_factory=lambda: {None: 0.0})
 
     def pooled(self, row: np.ndarray, spans: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The greatest response of each filter in each text, all responses, and the vector of each word number."""
@@ -76,9 +79,6 @@ class Network:
     def logits(self, texts: list[str]) -> np.ndarray:
         return self.pooled(*numbered(texts))[0] @ self.out + self.shift if texts else np.zeros(0)
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.logits(texts), -30, 30)))
-
 
 class Adam:
     """Adaptive steps for one array of weights."""
@@ -175,69 +175,104 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 8, batch: int = 32
     return net
 
 
-def best_cut(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The logit that separates the labels with the fewest errors, in the middle of its gap; wrong alarms count double."""
+def best_cut(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit that separates the labels with the fewest errors, in the middle of its gap; wrong alarms count double.
+
+    ``clean`` and ``toxic`` say how many documents of either label have each
+    of the ``logits``, which are distinct.
+    """
     order = np.argsort(logits)
-    x, y = np.r_[logits[order[0]] - 2, logits[order], logits[order[-1]] + 2], labels[order]
-    missed, wrong = np.r_[0, np.cumsum(y)], np.r_[np.cumsum((1 - y)[::-1])[::-1], 0]
+    x = np.r_[logits[order[0]] - 2, logits[order], logits[order[-1]] + 2]
+    missed, wrong = np.r_[0, np.cumsum(toxic[order])], np.r_[np.cumsum(clean[order][::-1])[::-1], 0]
     errors = missed + 2 * wrong
-    best = np.flatnonzero(errors == errors.min())
+    best = np.flatnonzero(errors <= errors.min() + 1e-6)
     gap = best[np.argmax(x[best + 1] - x[best])]
     return float((x[gap] + x[gap + 1]) / 2)
 
 
-def fit(sample: pd.DataFrame, least_labels: int = 10) -> Network:
-    """Train on four fifths of the sample (text, lang, label) and set the thresholds on the rest.
-
-    Score 0.5 is the threshold for all languages together.  A language gets
-    its own if it has ``least_labels`` of either label among the held back.
-    Without both labels every score is 0.
-    """
-    labels, texts = sample["label"].to_numpy(int), sample["text"].tolist()
-    held = np.arange(len(sample)) % 5 == 0
-    if len(set(labels[~held])) < 2:
+def fit(sample: pd.DataFrame) -> Network:
+    """Train on a sample (text, label).  Without both labels every score is 0."""
+    labels = sample["label"].to_numpy(int)
+    if len(set(labels)) < 2:
         return Network(*(np.zeros(s, "f4") for s in ((BUCKETS, SIZE), (sum(WIDTHS), SIZE, FILTERS), FILTERS * 3, FILTERS * 3)), -30.0)
-    net = train([t for t, h in zip(texts, held) if not h], labels[~held])
-    judged = held if len(set(labels[held])) == 2 else ~held
-    logits = np.concatenate([net.logits([t]) for t, h in zip(texts, judged) if h])
-    cut = best_cut(logits, labels[judged])
-    net.shift -= cut
-    for lang, rows in pd.Series(np.arange(len(logits))).groupby(sample["lang"][judged].to_numpy()):
-        own = labels[judged][rows]
-        if min(own.sum(), (1 - own).sum()) >= least_labels:
-            net.thresholds[lang] = float(1 / (1 + np.exp(cut - best_cut(logits[rows], own))))
-    return net
+    return train(sample["text"].tolist(), labels)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 1500, longest: int = 10_000) -> pd.DataFrame:
     """Up to ``most`` toxic and twice as many clean documents of up to ``longest`` characters, evenly spread by a hash.
 
-    ``labels`` has columns doc_id and label (0 or 1); rows with a null are left out.
+    ``labels`` has columns doc_id and label (0 or 1); rows with a null are left
+    out.  So is a fifth of the documents, for the thresholds.
     """
-    known = docs.select("doc_id", "text", column_or_null(docs, "lang").alias("lang"))
-    short = known.where(F.length("text") <= longest).select("doc_id").join(labels.dropna().distinct(), "doc_id")
-    chosen = [short.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most * (2 - v)) for v in (0, 1)]
+    known = docs.where(F.length("text") <= longest).select("doc_id", "text")
+    free = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0).select("doc_id").join(labels.dropna().distinct(), "doc_id")
+    spread = F.xxhash64("doc_id", F.lit(1))
+    chosen = [free.where(F.col("label") == v).orderBy(spread, "doc_id").limit(most * (2 - v)) for v in (0, 1)]
     ids = F.broadcast(chosen[0].union(chosen[1]))  # three times ``most`` rows at most
-    sample = known.where(F.length("text") <= longest).join(ids, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return sample.select("text", "lang", "label").toPandas()
+    return known.join(ids, "doc_id").orderBy(spread, "doc_id").select("doc_id", "text", "label").toPandas()
+
+
+def score_counts(scored: DataFrame, labels: DataFrame, sample: pd.DataFrame) -> pd.DataFrame:
+    """How many labelled documents have which score: lang, label, fitted, cell, n.
+
+    ``scored`` has columns doc_id, lang and logit; ``fitted`` tells the
+    documents of the sample, ``cell`` is the logit in steps of 1 / ``STEPS``.
+    """
+    kind = scored.select("doc_id").schema
+    fitted = scored.sparkSession.createDataFrame([(i,) for i in sample["doc_id"].drop_duplicates().tolist()], kind)
+    fitted = F.broadcast(fitted.withColumn("fitted", F.lit(True)))
+    known = scored.join(labels.dropna().distinct(), "doc_id").join(fitted, "doc_id", "left")
+    cell = F.floor(F.greatest(F.lit(-30), F.least(F.lit(30), F.col("logit"))) * STEPS).alias("cell")
+    return known.groupBy("lang", "label", F.col("fitted").isNotNull().alias("fitted"), cell).agg(F.count("*").alias("n")).toPandas()
+
+
+def set_thresholds(net: Network, counts: pd.DataFrame, least_labels: int = 10) -> None:
+    """Set the thresholds with the fewest errors on the documents that the network was not fitted to.
+
+    These stand for the fitted ones of their language and label too, so that
+    each label weighs as much as it has documents.  A language gets its own
+    threshold if it has ``least_labels`` of either label among them.
+    """
+    kinds = [counts["lang"], counts["label"]]
+    judged = counts["n"].where(~counts["fitted"].astype(bool), 0)
+    if judged.groupby(counts["label"]).sum().gt(0).sum() < 2:
+        judged = counts["n"]
+    all_docs, judged_docs = (n.groupby(kinds, dropna=False).transform("sum") for n in (counts["n"], judged))
+    counts = counts.assign(judged=judged, weight=judged * all_docs / judged_docs.clip(lower=1))
 
+    def best(rows: pd.DataFrame) -> float:
+        cells = rows.pivot_table(index="cell", columns="label", values="weight", aggfunc="sum", fill_value=0.0)
+        return best_cut((cells.index.to_numpy(float) + 0.5) / STEPS, cells[0].to_numpy(float), cells[1].to_numpy(float))
 
-def toxicity_score(text: str | Column, net: Network) -> Column:
-    """The score (0 to 1) of a text column; a null text counts as empty.  Only the text is looked at."""
+    counts = counts[counts["judged"] > 0]
+    if counts["label"].nunique() == 2:
+        net.thresholds = {None: best(counts)}
+        for lang, rows in counts.groupby("lang"):
+            if min(rows.loc[rows["label"] == v, "judged"].sum() for v in (0, 1)) >= least_labels:
+                net.thresholds[lang] = best(rows)
+
+
+def toxicity_logit(text: str | Column, net: Network) -> Column:
+    """The log odds of a text column's toxicity; a null text counts as empty.  Only the text is looked at."""
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def logit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             texts = texts.fillna("").tolist()
-            yield pd.Series(np.concatenate([np.zeros(0), *(net.scores(texts[a:b]) for a, b in slices(texts, 1_000_000))]))
+            yield pd.Series(np.concatenate([np.zeros(0), *(net.logits(texts[a:b]) for a, b in slices(texts, 1_000_000))]))
+
+    return logit(text)
+
 
-    return score(text)
+def score_of(logit: Column, net: Network) -> Column:
+    """The score (0 to 1) of a logit, 0.5 being the threshold for all languages together."""
+    return 1 / (1 + F.exp(F.lit(net.thresholds[None]) - logit))
 
 
-def threshold_of(lang: Column, net: Network) -> Column:
-    """The least toxic score of a language."""
+def is_toxic(logit: Column, lang: Column, net: Network) -> Column:
+    """Whether a logit reaches the threshold of its language."""
     own = [F.when(lang == k, v) for k, v in net.thresholds.items() if k is not None]
-    return F.coalesce(*own, F.lit(net.thresholds[None]))
+    return logit >= F.coalesce(*own, F.lit(net.thresholds[None]))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -246,7 +281,11 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` (doc_id, label) is what the classifier learns from.  Rows with
     null texts stay.
     """
-    net = fit(labelled_sample(docs, labels))
-    score = free_name(docs, "toxicity")
-    scored = docs.withColumn(score, toxicity_score("text", net))
-    return scored.where(F.col(score) < threshold_of(column_or_null(docs, "lang"), net)).drop(score)
+    sample = labelled_sample(docs, labels)
+    net, logit = fit(sample), free_name(docs, "toxicity")
+    folder = scratch_dir(docs.sparkSession, "toxicity")
+    docs.withColumn(logit, toxicity_logit("text", net)).write.parquet(folder)
+    scored = docs.sparkSession.read.parquet(folder)
+    lang = column_or_null(docs, "lang")
+    set_thresholds(net, score_counts(scored.select("doc_id", lang.alias("lang"), F.col(logit).alias("logit")), labels, sample))
+    return scored.where(~is_toxic(F.col(logit), lang, net)).drop(logit)
