@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder, whole tables and whole texts.
 
 Every function takes a session and a folder that holds ``documents``,
-``pages`` and ``labels`` as Parquet.
+``pages``, ``labels`` and ``benchmark`` as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.llm import credentials, fingerprints, hosts, main_text, mixing, packing, quality, simhash, toxicity
+from wordsift.llm import credentials, fingerprints, hosts, languages, lexical_search, main_text, mixing, packing, quality, simhash, toxicity
 from wordsift.llm.token_counts import token_count
 from wordsift.llm.word_tokens import read_tokenizer
 from wordsift.session import saved
@@ -112,3 +112,16 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     found = simhash.near_duplicates(table(spark, sf_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; a third is held out."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = languages.identify_languages(docs, F.when(~held_out, F.col("lang")))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=50)
