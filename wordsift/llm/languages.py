@@ -87,7 +87,7 @@ def fitting_sample(known: DataFrame, each: int) -> pd.DataFrame:
     A fifth of the texts never takes part and is left for the temperature.
     """
 
-    @F.pandas_udf("buckets array<int>, counts array<long>")
+    @F.pandas_udf("buckets array<int>, counts array<int>")
     def grams(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(list(gram_counts(texts.tolist())), columns=["buckets", "counts"])
 
@@ -130,7 +130,7 @@ def follow_the_leader(
     return weights(pull, squares)
 
 
-def learn_languages(known: DataFrame, each: int = 1500) -> tuple[LanguageModel, pd.DataFrame]:
+def learn_languages(known: DataFrame, each: int = 500) -> tuple[LanguageModel, pd.DataFrame]:
     """A model of the languages of ``known`` (text, lang), still without its temperature, and the hashes of the texts it was fitted to.
 
     Rows with a null or without a letter are left out.
@@ -177,7 +177,7 @@ def losses_by_temperature(scored: DataFrame, languages: list[str]) -> DataFrame:
     return known.mapInPandas(losses, "temperature double, loss double").groupBy("temperature").agg(F.sum("loss").alias("loss"))
 
 
-def identify_languages(docs: DataFrame, label: Column, each: int = 1500) -> DataFrame:
+def identify_languages(docs: DataFrame, label: Column, each: int = 500) -> DataFrame:
     """doc_id, ``lang_pred`` and ``score`` of every row of ``docs``.
 
     ``label`` is the known language, or null where it may not be learned from.
@@ -199,6 +199,7 @@ def identify_languages(docs: DataFrame, label: Column, each: int = 1500) -> Data
     names = F.array(*map(F.lit, model.languages))
     likeliest = F.element_at(names, F.array_position("logits", best).cast("int"))
     spread = F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp((x - best) / model.temperature))
+    judged = F.col("logits").isNotNull()
     return scored.select(
-        "doc_id", F.coalesce(likeliest, F.lit(UNKNOWN)).alias("lang_pred"), F.coalesce(1 / spread, F.lit(0.0)).alias("score")
+        "doc_id", F.when(judged, likeliest).otherwise(UNKNOWN).alias("lang_pred"), F.when(judged, 1 / spread).otherwise(0.0).alias("score")
     )
