@@ -14,13 +14,12 @@ window partitioned by (player, chunk).  No task ever holds a whole player.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsift.functions.json import strict_json
 from wordsift.functions.letters import ascii_lower, ascii_upper, is_one_ascii_letter, md5_prefix_int, draw_text
+from wordsift.operators.round_fold import fold_rounds
 from wordsift.sources.tables import ROUND_KEY
 
 # Difficulty levels the game accepts, exactly as written.
@@ -97,7 +96,7 @@ def accepted_level(c: DataFrame | None = None) -> Column:
     return F.when((F.col("kind") == "level") & F.col("reject").isNull(), F.col("arg"))
 
 
-def scan_commands(commands: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+def scan_commands(commands: DataFrame, chunk: int = SEQ_CHUNK, base: DataFrame | None = None) -> DataFrame:
     """Add ``round_no``, ``level`` (in force after the command) and ``level_before``.
 
     ``commands`` has one row per (player_id, seq) with ``kind``, ``arg`` and
@@ -105,6 +104,8 @@ def scan_commands(commands: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     player with a third of all requests is still spread over many tasks.
     Commands that ``chunked_commands`` has dealt out keep their chunks.
     Commands without a player or ``seq`` belong to no round and are left out.
+    ``base`` tells where players stood before these commands, for a scan that starts
+    inside the log: player_id, base_round, base_level.
     """
     if "seq_chunk" not in commands.columns:
         commands = commands.withColumn("seq_chunk", F.floor(F.col("seq") / F.lit(chunk)).cast("long"))
@@ -124,6 +125,13 @@ def scan_commands(commands: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
         F.coalesce(F.sum("_c_starts").over(before), F.lit(0)).alias("_starts_before"),
         F.last(F.col("_c_last._lvl"), ignorenulls=True).over(before).alias("_level_before"),
     )
+    if base is not None:
+        summary = summary.join(base.select("player_id", "base_round", "base_level"), "player_id", "left").select(
+            "player_id",
+            "seq_chunk",
+            (F.col("_starts_before") + F.coalesce("base_round", F.lit(0))).alias("_starts_before"),
+            F.coalesce("_level_before", "base_level").alias("_level_before"),
+        )
     within = (
         Window.partitionBy("player_id", "seq_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -153,67 +161,9 @@ def round_assignment(commands: DataFrame) -> DataFrame:
     return scan_commands(commands).select("player_id", "seq", "round_no")
 
 
-def _fold_guesses(
-    ops: Column,
-    noted: Column,
-    on_guess: Callable[[Column, Column, Column], Column] = lambda noted, guesses, op: noted,
-    on_undo: Callable[[Column], Column] = lambda noted: noted,
-) -> Column:
-    """Replay (seq, kind, arg) structs in order: guesses append new letters, undo removes the last.
-
-    Returns a struct of ``guesses`` and what was ``noted``: it starts as given,
-    and changes by ``on_guess`` (with the guesses before the new letter) and
-    ``on_undo`` where they had an effect.
-    """
-
-    def step(acc: Column, op: Column) -> Column:
-        guesses = acc["guesses"]
-        undone = F.struct(
-            F.slice(guesses, F.lit(1), F.size(guesses) - 1).alias("guesses"), on_undo(acc["noted"]).alias("noted")
-        )
-        added = F.struct(
-            F.array_append(guesses, op["arg"]).alias("guesses"), on_guess(acc["noted"], guesses, op).alias("noted")
-        )
-        is_undo = op["kind"] == "undo"
-        idle = F.when(is_undo, F.size(guesses) == 0).otherwise(F.array_contains(guesses, op["arg"]))
-        return F.when(idle, acc).when(is_undo, undone).otherwise(added)
-
-    start = F.struct(F.array().cast("array<string>").alias("guesses"), noted.alias("noted"))
-    return F.aggregate(F.array_sort(ops), start, step)
-
-
-def _played() -> Column:
-    """Only accepted guesses and undos of started rounds change a round's guesses."""
-    accepted_guess = (F.col("kind") == "guess") & F.col("reject").isNull()
-    return (F.col("round_no") > 0) & (accepted_guess | (F.col("kind") == "undo"))
-
-
-def replay_rounds(scanned: DataFrame, with_appended: bool = False) -> DataFrame:
-    """Group scanned commands into rounds: level at the last command, guesses, last_seq, last_ts.
-
-    On request ``appended`` lists every guess that added a letter, also those
-    undone later: the ``letter``, the ``level`` in force and the guesses ``before``.
-    """
-    op = ["seq", "kind", "arg", *(["level"] if with_appended else [])]
-    grouped = scanned.groupBy(*ROUND_KEY).agg(
-        F.max("seq").alias("last_seq"),
-        F.max("ts").alias("last_ts"),
-        F.max_by("level", "seq").alias("level"),
-        F.collect_list(F.when(_played(), F.struct(*op))).alias("_ops"),
-    )
-    if with_appended:
-        folded = _fold_guesses(
-            F.col("_ops"),
-            F.array().cast("array<struct<letter: string, level: string, before: array<string>>>"),
-            lambda noted, guesses, op: F.array_append(
-                noted, F.struct(op["arg"].alias("letter"), op["level"].alias("level"), guesses.alias("before"))
-            ),
-        )
-    else:
-        folded = _fold_guesses(F.col("_ops"), F.lit(0))
-    out = grouped.withColumn("_folded", folded)
-    appended = [F.col("_folded.noted").alias("appended")] if with_appended else []
-    return out.select(*ROUND_KEY, "level", F.col("_folded.guesses").alias("guesses"), "last_seq", "last_ts", *appended)
+def replay_rounds(scanned: DataFrame) -> DataFrame:
+    """Group scanned commands into rounds: level at the last command, guesses, last_seq, last_ts."""
+    return fold_rounds(scanned).drop("n_undone")
 
 
 def dense_positions(lexicon: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
@@ -299,13 +249,6 @@ def level_switches(commands: DataFrame) -> DataFrame:
 def undo_usage(requests: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     """Per player: undo commands, and how many removed a letter (the guess list was non-empty)."""
     scanned = scan_commands(chunked_commands(requests, chunk))
-    per_round = scanned.groupBy(*ROUND_KEY).agg(
-        F.sum((F.col("kind") == "undo").cast("long")).alias("n_undo"),
-        F.collect_list(F.when(_played(), F.struct("seq", "kind", "arg"))).alias("_ops"),
-    )
-    folded = _fold_guesses(F.col("_ops"), F.lit(0).cast("long"), on_undo=lambda noted: noted + 1)
-    per_round = per_round.select("player_id", "n_undo", folded["noted"].alias("n_effective"))
-    out = per_round.groupBy("player_id").agg(
-        F.sum("n_undo").cast("long").alias("n_undo"), F.sum("n_effective").cast("long").alias("n_effective")
-    )
-    return out.filter(F.col("n_undo") > 0).withColumn("n_noop", F.col("n_undo") - F.col("n_effective"))
+    sent = scanned.filter("kind = 'undo'").groupBy("player_id").agg(F.count("*").alias("n_undo"))
+    effective = fold_rounds(scanned).groupBy("player_id").agg(F.sum("n_undone").alias("n_effective"))
+    return sent.join(effective, "player_id").withColumn("n_noop", F.col("n_undo") - F.col("n_effective"))
