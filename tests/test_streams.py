@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tests.conftest import as_rows
 from wordsift.operators import commands
 from wordsift.plans import catalog, log_reports
-from wordsift.sources.tables import read_table
+from wordsift.sources.tables import SCHEMAS, read_table
 from wordsift.streaming import counters, round_state
+from wordsift.streaming.sinks import UpsertLog
 
 PARTS = 5
 
@@ -59,7 +60,7 @@ def test_round_state_stream_equals_batch(spark, small_dir, split_log):
     work = tempfile.mkdtemp(prefix="wordsift-stream-out-")
     lex = catalog._lexicon(spark, small_dir)
     src = _stage(paths, 2)
-    kw = dict(max_files_per_trigger=1, finished_path=f"{work}/finished")
+    kw = dict(max_files_per_trigger=1, finished_path=f"{work}/finished", compact_every=2)
     round_state.run_round_state(spark, src, lex, f"{work}/table", f"{work}/ck", **kw)
     for p in paths[2:]:
         _add(src, p)
@@ -130,3 +131,83 @@ def test_counters_equal_batch(spark, small_dir, split_log):
     lv = counters.player_levels(spark, src, f"{work}/l", f"{work}/lck", max_files_per_trigger=2)
     exp = commands.current_levels(commands.ingest_requests(read_table(spark, small_dir, "requests")))
     assert as_rows(lv.collect()) == as_rows(exp.collect())
+
+
+def _requests(spark, rows):
+    """Made-up requests: (player, seq, path, body)."""
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    full = [(p, s, at, at, path, body, None) for p, s, path, body in rows]
+    return spark.createDataFrame(full, SCHEMAS["requests"])
+
+
+def test_micro_batches_read_only_what_late_commands_need(spark):
+    """Made-up log of 20 players over eight micro-batches, in order; then one command that is late by two of them."""
+    work = tempfile.mkdtemp(prefix="wordsift-standings-")
+    lex = spark.createDataFrame([(0, "ea"), (1, "ae"), (2, "bo")], "word_id BIGINT, word STRING")
+    path, standings = f"{work}/commands", round_state.standing_table(spark, f"{work}/standings")
+    sent = []
+
+    def take(rows, batch_id):
+        sent.extend(rows)
+        new = round_state.store_commands(_requests(spark, rows), batch_id, path)
+        starts = round_state.starting_points(new, standings.read(), batch_id).persist()
+        n_read = round_state.read_since(starts, batch_id, path).count()
+        changed = round_state.changed_rounds(new, starts, batch_id, path, lex, 42).persist()
+        standings(round_state.new_standings(changed, starts, batch_id), batch_id)
+        return n_read, {(r.player_id, r.round_no): (r.guesses, r.last_seq) for r in changed.filter("NOT deleted").collect()}
+
+    letters = "EAOBCDFG"
+    for b in range(8):
+        rows = [(p, 10 * b + 1, "/restart", None) if (p + b) % 4 == 0 else (p, 10 * b + 1, "/letter", f'{{"letter":"{letters[b]}"}}') for p in range(20)]
+        n_read, _ = take(rows, b)
+        assert n_read == 0
+        if b == 3:
+            standings.compact()
+    n_read, changed = take([(5, 55, "/restart", None)], 8)
+    in_bucket = spark.range(20).filter(f"{round_state.bucket_of('id')} = {round_state.bucket_of('5L')}").count()
+    assert n_read == 2 * in_bucket  # the player's folder of the two micro-batches after command 51
+    whole = commands.rebuild_rounds(_requests(spark, sent), lex).filter("player_id = 5").collect()
+    expected = {(r.player_id, r.round_no): (r.guesses, r.last_seq) for r in whole}
+    assert changed and changed.items() <= expected.items()
+    assert max(expected) in changed
+
+
+def test_standings_thin_out_with_age(spark):
+    table = spark.range(200).selectExpr("1L AS player_id", "id AS taken_at", "10 * id AS from_seq", "10 * id + 9 AS last_seq", "1L AS round_no")
+    kept = sorted(r.taken_at for r in round_state.thinned(table).collect())
+    assert kept[-1] == 199 and len(kept) <= 9
+    again = table.filter(F.col("taken_at").isin(kept)).unionByName(spark.createDataFrame([(1, 200, 955, 2009, 1)], table.schema))
+    assert all(t == 200 or 10 * t + 9 < 955 for t in (r.taken_at for r in round_state.thinned(again).collect()))
+
+
+def test_compaction_keeps_what_readers_see(spark):
+    table = UpsertLog(spark, f"{tempfile.mkdtemp(prefix='wordsift-upserts-')}/t", "k BIGINT, v BIGINT, gone BOOLEAN", ["k"], "gone")
+    assert table.read().collect() == []
+    expected, files = {}, []
+    for b in range(12):
+        rows = [(k, b, k % 5 == b % 5) for k in range(b, b + 6)]
+        expected = {k: v for k, v in {**expected, **{k: None if gone else v for k, v, gone in rows}}.items()}
+        table(spark.createDataFrame(rows, table.schema).coalesce(1), b)
+        seen = {r.k: r.v for r in table.read().collect()}
+        assert seen == {k: v for k, v in expected.items() if v is not None}
+        if b % 4 == 3:
+            # A compaction that was stopped before its entry leaves the table as it is.
+            table.read().write.parquet(f"{table.path}/data-unfinished-{b}")
+            assert {r.k: r.v for r in table.read().collect()} == seen
+            table.compact()
+            table(spark.createDataFrame(rows, table.schema), b)  # the stream repeats its last micro-batch
+            assert {r.k: r.v for r in table.read().collect()} == seen
+            table.compact()
+            assert table.stored().count() == len(seen)
+            files.append(len(table.stored().inputFiles()))
+    assert files[-1] <= files[0] + 1
+
+
+def test_compacting_all_stream_tables(spark, small_dir):
+    rows = {r.table_name: r for r in catalog.compact_stream_tables(spark, small_dir).collect()}
+    rounds = catalog.rebuilt_round_state(spark, small_dir)
+    players = read_table(spark, small_dir, "requests").select("player_id").distinct().count()
+    assert rows["stream_round_state"].n_rows == rounds.count()
+    assert rows["stream_finished_rounds"].n_rows == rounds.filter("phase IN ('won', 'lost')").count()
+    assert rows["stream_player_levels"].n_rows == players
+    assert len(rows) == 5 and all(r.n_removed >= 0 for r in rows.values())

@@ -268,3 +268,12 @@ def test_wordlists(spark):
     assert sorted((r.word_id, r.word) for r in ext.collect()) == [(10, "Late"), (12, "ok"), (13, "fetch"), (14, "zed")]
     again = lex_ops.extend_lexicon(ext, lex_ops.build_lexicon(wl))
     assert again.count() == ext.count()
+
+
+def test_a_round_of_very_many_commands(spark):
+    """Made-up round: 300,000 guesses and undos in turn, then two guesses that stay."""
+    ops = spark.range(1, 300_001).selectExpr("id AS seq", "if(id % 2 = 1, 'guess', 'undo') AS kind", "if(id % 2 = 1, char(65 + id % 26), null) AS arg")
+    ends = spark.createDataFrame([(0, "start", None), (300_001, "guess", "Q"), (300_002, "guess", "A"), (300_003, "guess", "Q")], ops.schema)
+    log = ops.union(ends).selectExpr("7L AS player_id", "*", "timestamp_seconds(seq) AS ts", "CAST(null AS string) AS reject")
+    r = commands.replay_rounds(commands.scan_commands(log)).first()
+    assert (r.round_no, r.guesses, r.last_seq, r.last_ts.timestamp()) == (1, ["Q", "A"], 300_003, 300_003)

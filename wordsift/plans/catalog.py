@@ -478,3 +478,25 @@ def stream_player_levels(spark: SparkSession, base: str) -> DataFrame:
 
     work = scratch_dir(spark, "player-levels")
     return player_levels(spark, _request_files(base), f"{work}/table", f"{work}/checkpoint")
+
+
+def compact_stream_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Run all streams over the request log, compact the tables they keep, and count the rows of each."""
+    from wordsift.streaming import counters, round_state, sinks
+
+    work, source = scratch_dir(spark, "stream-tables"), _request_files(base)
+    round_state.run_round_state(
+        spark, source, _lexicon(spark, base), f"{work}/rounds", f"{work}/rounds-checkpoint", SEED, finished_path=f"{work}/finished"
+    )
+    counters.player_levels(spark, source, f"{work}/levels", f"{work}/levels-checkpoint")
+    counters.request_volume(spark, source, f"{work}/volume", f"{work}/volume-checkpoint")
+    counters.reject_monitor(spark, source, f"{work}/rejects", f"{work}/rejects-checkpoint")
+    return sinks.compaction_report(
+        {
+            "stream_round_state": round_state.round_table(spark, f"{work}/rounds"),
+            "stream_finished_rounds": round_state.finished_table(spark, f"{work}/finished"),
+            "stream_player_levels": counters.level_table(spark, f"{work}/levels"),
+            "stream_request_volume": counters.hourly_table(spark, f"{work}/volume", "path"),
+            "stream_reject_monitor": counters.hourly_table(spark, f"{work}/rejects", "reject"),
+        }
+    )
