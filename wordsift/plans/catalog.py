@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsift.operators import batches, combinations, commands, hint_play, lexicon as lex_ops, log_replay, reports, search, state
+from wordsift.operators import player_strength as strength
 from wordsift.plans import log_reports, merges, round_reports
 from wordsift.session import saved, scratch_dir
 from wordsift.sources.tables import ROUND_KEY, distinct_proposals, distinct_rounds, read_table
@@ -433,6 +434,11 @@ def min_decisive_set_size(spark: SparkSession, base: str) -> DataFrame:
     return combinations.min_decisive_set_size(_lexicon(spark, base), 5, 1)
 
 
+def player_strength(spark: SparkSession, base: str) -> DataFrame:
+    """Players compared fairly: their odds of winning with the difficulty of words and levels taken out."""
+    return strength.player_strength(_state(spark, base))
+
+
 # -- streams ---------------------------------------------------------------------------
 
 def _request_files(base: str) -> str:

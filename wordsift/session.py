@@ -66,3 +66,14 @@ def saved(df: DataFrame) -> DataFrame:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/wordsift/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a scratch folder and go on from its files.
+
+    For jobs that loop: unlike a checkpoint, files bring along nothing that the
+    optimizer inferred from earlier steps, which would grow from step to step.
+    """
+    folder = scratch_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
