@@ -3,8 +3,9 @@
 A fixed cutoff that suits one source throws out another's good texts.  Here
 each measure is summed up in mergeable quantile sketches per language and
 source, and a document fails where it lies far outside the usual range of its
-own group.  Small groups use the ranges of their language, and no group's range
-reaches beyond that of its language: a source full of junk cannot make junk usual.
+own group.  The fewer documents a group has, the more its language counts.  Where
+only a part of a source is unlike its language, that part is not made usual; a
+source that is unlike it throughout, such as one of program code, keeps its own range.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
 
-# Each measure with the least distance from the median that can count as far, and the highest limit it can have.
+# Each measure with the least distance from the median that can count as far.
 MEASURES = {
-    "word_length": ("word_chars / nullif(n_words, 0)", 4.0, None),
-    "symbol_share": ("n_symbols / nullif(word_chars, 0)", 0.05, None),
-    "dup_line_share": ("n_dup_lines / nullif(n_lines, 0)", 0.5, None),
-    "repeat_share": ("n_repeat_words / nullif(n_words, 0)", 0.15, 0.15),  # base_failed has all above 0.2
+    "word_length": ("word_chars / nullif(n_words, 0)", 4.0),
+    "symbol_share": ("n_symbols / nullif(word_chars, 0)", 0.05),
+    "dup_line_share": ("n_dup_lines / nullif(n_lines, 0)", 0.5),
+    "repeat_share": ("n_repeat_words / nullif(n_words, 0)", 0.15),
 }
 
 
@@ -83,39 +84,49 @@ def text_counts(text: str | Column) -> Column:
     return counts(text)
 
 
-def usual_ranges(counts: DataFrame, least_docs: int, reach: float) -> DataFrame:
+def usual_ranges(counts: DataFrame, language_docs: int, reach: float) -> DataFrame:
     """Per language and source, the lowest and highest usual value of each measure.
 
     The range is the median plus and minus ``reach`` times the distance
     between the quartiles, and never narrower than the measure's own least
     distance.  Shares have no lowest value: fewer symbols or repeats are never
-    a fault.  Equal texts of a group (same ``text_hash``) count once.  Groups
-    under ``least_docs`` documents have the range of their language, the others
-    the part of their own range that lies within it.
+    a fault.  Equal texts of a group (same ``text_hash``) count once.
+
+    A group's range reaches beyond that of its language by as much of the
+    difference as even its tenth nearest to the usual is away from the language's
+    median: all of it for a group that is unlike its language throughout,
+    nothing for one that has a part like it.  The language's range then weighs as much as
+    ``language_docs`` further documents.
     """
     sketches = [F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
-    measures = [F.first(F.expr(e)).alias(m) for m, (e, _, _) in MEASURES.items()]
+    measures = [F.first(F.expr(e)).alias(m) for m, (e, _) in MEASURES.items()]
     texts = counts.where("n_words > 0").groupBy("lang", "source", "text_hash").agg(F.count("*").alias("copies"), *measures)
     groups = texts.groupBy("lang", "source").agg(F.sum("copies").alias("n_docs"), *sketches)
     merged = [F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES]
     both = groups.alias("g").join(groups.groupBy("lang").agg(*merged).alias("a"), F.expr("g.lang <=> a.lang"))
     ranges = [F.col("g.lang").alias("_lang"), F.col("g.source").alias("_source")]
-    own = F.col("n_docs") >= least_docs
-    for m, (_, least, most) in MEASURES.items():
-        limits = []
-        for sketch in (m, f"{m}_all"):
+    own_weight = F.col("n_docs") / (F.col("n_docs") + language_docs)
+    for m, (_, least) in MEASURES.items():
+
+        def usual(sketch: str, least: float = least) -> tuple[Column, Column]:
             low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-            far = F.greatest(F.lit(least), reach * (high - low))
-            limits.append((mid - far, mid + far))
-        (lowest, highest), (lowest_all, highest_all) = limits
-        lowest = F.when(own, F.greatest(lowest, lowest_all)).otherwise(lowest_all)
-        highest = F.when(own, F.least(highest, highest_all)).otherwise(highest_all)
-        ranges.append((lowest if m == "word_length" else F.lit(0.0)).alias(f"{m}_low"))
-        ranges.append((highest if most is None else F.least(highest, F.lit(most))).alias(f"{m}_high"))
+            return mid, F.greatest(F.lit(least), reach * (high - low))
+
+        def limit(side: int, nearest: float, m: str = m) -> Column:
+            """The upper (``side`` 1) or lower (-1) limit; ``nearest`` is the quantile of the tenth nearest to the usual."""
+            (mid, far), (mid_all, far_all) = usual(m), usual(f"{m}_all")
+            away = side * (F.kll_sketch_get_quantile_double(m, F.lit(nearest)) - mid_all) / far_all
+            apart = F.greatest(F.lit(0.0), F.least(F.lit(1.0), away))
+            own, common = side * mid + far, side * mid_all + far_all
+            own = F.least(own, common) + apart * F.greatest(F.lit(0.0), own - common)
+            return side * (own_weight * own + (1 - own_weight) * common)
+
+        ranges.append((limit(-1, 0.9) if m == "word_length" else F.lit(0.0)).alias(f"{m}_low"))
+        ranges.append(limit(1, 0.1).alias(f"{m}_high"))
     return both.select(*ranges)
 
 
-def judge_quality(docs: DataFrame, least_docs: int = 200, reach: float = 4.0) -> DataFrame:
+def judge_quality(docs: DataFrame, language_docs: int = 5, reach: float = 4.0) -> DataFrame:
     """One row per document: its id, language, source, counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: under ten words, or over a fifth of the words in repeated
@@ -132,11 +143,11 @@ def judge_quality(docs: DataFrame, least_docs: int = 200, reach: float = 4.0) ->
         text_counts("text").alias("c"),
     )
     counts = saved(named.select("doc_id", "lang", "source", "text_hash", "c.*"))
-    within = [F.expr(e).between(F.col(f"{m}_low"), F.col(f"{m}_high")) for m, (e, _, _) in MEASURES.items()]
+    within = [F.expr(e).between(F.col(f"{m}_low"), F.col(f"{m}_high")) for m, (e, _) in MEASURES.items()]
     usual = within[0] & within[1] & within[2] & within[3]
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     return (
-        counts.join(usual_ranges(counts, least_docs, reach), F.expr("lang <=> _lang AND source <=> _source"), "left")
+        counts.join(usual_ranges(counts, language_docs, reach), F.expr("lang <=> _lang AND source <=> _source"), "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", F.when(base_failed, False).otherwise(F.coalesce(usual, F.lit(False))))
         .select(*counts.drop("text_hash").columns, "base_failed", "kept")
