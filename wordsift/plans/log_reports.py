@@ -121,14 +121,20 @@ def approx_daily_players(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_top_players(requests: DataFrame, share: float = 0.01) -> DataFrame:
-    """Players with at least ``share`` of all requests, with their request counts.
-
-    Counting per player aggregates map-side first, so the shuffle carries one
-    row per player and partition however skewed the log; the grand total is a
-    single scalar.
+def approx_top_players(requests: DataFrame, share: float = 0.01, tracked: int = 1 << 14) -> DataFrame:
+    """Players with about ``share`` of all requests or more, with their request counts.
+
+    A summary of ``tracked`` players at most finds those that may matter: it is
+    merged from all tasks and wrong by less than a thousandth of the log.
+    Only these few are then counted, with repeated deliveries taken once, by
+    setting a bit for each ``seq``.  No request is shuffled.  Every
+    player with ``share`` is listed, none with less than half of it.
     """
-    d = distinct_requests(requests.select(*REQUEST_KEY))
-    per_player = d.groupBy("player_id").agg(F.count(F.lit(1)).alias("est_requests"))
-    total = d.count()
-    return per_player.filter(F.col("est_requests") >= F.lit(share * total))
+    heaviest = F.expr(f"approx_top_k(player_id, {int(2 / share)}, {tracked})")
+    summary = requests.agg(F.count("*").alias("n"), heaviest.alias("top"))
+    least = F.col("n") * (0.75 * share)
+    likely = summary.select(least.alias("least"), F.explode("top").alias("t")).filter("t.count >= least").select("t.item", "least")
+    counted = requests.join(F.broadcast(likely), F.col("player_id") == F.col("item"))  # 2 / share players at most
+    part = F.bitmap_bucket_number("seq").alias("part")
+    parts = counted.groupBy("player_id", "least", part).agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("seq"))).alias("n"))
+    return parts.groupBy("player_id", "least").agg(F.sum("n").alias("est_requests")).filter("est_requests >= least").drop("least")
