@@ -261,23 +261,31 @@ def judge_patterns(patterns: DataFrame, lexicon: DataFrame | LexiconIndex) -> Da
 
 
 def letter_hints(state: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Hint rows plus ``words``: the candidates holding the letter, by word_id, joined by ', '."""
-    pats = round_patterns(state, ["guesses"])
-    cands = match_patterns(
-        pats, lexicon, True, ["p.player_id", "p.round_no", "p.guesses", "w.word_id", "w.word", "w.letters"]
-    )
-    ex = cands.select(*ROUND_KEY, "word_id", "word", F.explode(F.array_except("letters", "guesses")).alias("letter"))
-    grouped = ex.groupBy(*ROUND_KEY, "letter").agg(
-        F.count(F.lit(1)).alias("n_words"),
-        F.array_sort(F.collect_list(F.struct("word_id", "word"))).alias("_w"),
-    )
-    rank_w = Window.partitionBy(*ROUND_KEY).orderBy(F.desc("n_words"), F.asc("letter"))
-    return grouped.select(
+    """Hint rows plus ``words``: the candidates holding the letter, by word_id, joined by ', '.
+
+    Rounds that show the same have the same hints.  So the candidates are collected once
+    for each distinct pattern, and the letters' lists are made from them inside the row.
+    """
+    rounds = round_patterns(state).select(*ROUND_KEY, "mask", "miss_bits", "hit_bits", "len")
+    asked = rounds.drop(*ROUND_KEY).distinct()
+    found = match_patterns(asked, lexicon, True, ["p.mask", "p.miss_bits", "p.hit_bits", "w.word_id", "w.word", "w.bits"])
+    own = found.groupBy("mask", "miss_bits", "hit_bits").agg(F.array_sort(F.collect_list(F.struct("word_id", "word", "bits"))).alias("own"))
+    untried = F.filter(F.sequence(F.lit(0), F.lit(25)), lambda i: ~bit_set("miss_bits", i) & ~bit_set("hit_bits", i))
+
+    def hint(i: Column) -> Column:
+        words = F.transform(F.filter("own", lambda w: w["bits"].bitwiseAND(pow2(i)) != 0), lambda w: w["word"])
+        letter = F.substr(F.lit(UPPER), i + 1, F.lit(1))
+        return F.struct((-F.size(words)).alias("less"), letter.alias("letter"), F.array_join(words, ", ").alias("words"))
+
+    hints = F.sort_array(F.filter(F.transform(untried, hint), lambda h: h["less"] < 0))
+    hints = own.select("mask", "miss_bits", hints.alias("hints"))
+    each = rounds.select(*ROUND_KEY, "mask", "miss_bits").join(hints, ["mask", "miss_bits"]).select(*ROUND_KEY, F.posexplode("hints").alias("pos", "h"))
+    return each.select(
         *ROUND_KEY,
-        "letter",
-        F.col("n_words").cast("long"),
-        F.row_number().over(rank_w).cast("int").alias("hint_rank"),
-        F.array_join(F.transform("_w", lambda x: x["word"]), ", ").alias("words"),
+        F.col("h.letter").alias("letter"),
+        (-F.col("h.less")).cast("long").alias("n_words"),
+        (F.col("pos") + 1).cast("int").alias("hint_rank"),
+        F.col("h.words").alias("words"),
     )
 
 
