@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.operators import batches, combinations, commands, hint_play, lexicon as lex_ops, log_replay, reports, search, state
+from wordsift.operators import batches, combinations, commands, hint_play, hint_value, lexicon as lex_ops, log_replay, reports, search, state
 from wordsift.operators import player_strength as strength
 from wordsift.plans import log_reports, merges, round_reports
 from wordsift.session import saved, scratch_dir
@@ -439,6 +439,11 @@ def player_strength(spark: SparkSession, base: str) -> DataFrame:
     return strength.player_strength(_state(spark, base))
 
 
+def hints_by_words_left(spark: SparkSession, base: str) -> DataFrame:
+    """Untried letters of each round, ranked by how few words would be left after guessing them."""
+    return hint_value.hints_by_words_left(_state(spark, base), _lexicon(spark, base))
+
+
 # -- streams ---------------------------------------------------------------------------
 
 def _request_files(base: str) -> str:
