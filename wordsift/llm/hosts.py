@@ -2,7 +2,8 @@
 
 Trust flows from hosts that the rules allow to the hosts they link to; distrust
 flows against the links, from blocked hosts to those that link to them.  Both
-are personalised PageRanks, and a host whose distrust outweighs its trust is
+are personalised PageRanks in which a link counts by how many its host has, so that one
+link among many to a blocked host does little harm, and a host whose distrust outweighs its trust is
 blocked.  All steps are DataFrame operations.
 """
 
@@ -55,12 +56,14 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, stop_below: float = 0.02) -> DataFrame:
-    """Personalised PageRank of (kind, host) from ``seeds`` (kind, host, mass) over ``links`` (kind, src, dst).
+    """Personalised PageRank of (kind, host) from ``seeds`` (kind, host, mass) over ``links`` (kind, src, dst, n_out).
+
+    A link passes on the mass of ``src``, divided by ``n_out``.
 
     The mass on its way moves on link by link, losing a share each time, until
     less than ``stop_below`` of the seeds' mass is left.
     """
-    shared = saved(links.join(links.groupBy("kind", "src").agg(F.count("*").alias("n_out")), ["kind", "src"]))
+    shared = saved(links)
     moving = saved(seeds)
     start = total = moving.agg(F.sum("mass")).first()[0] or 0.0
     ranks = moving
@@ -77,16 +80,14 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, stop_be
 def host_ranks(judged: DataFrame, links: DataFrame) -> DataFrame:
     """``trust`` and ``distrust`` of hosts, from pages (host, verdict or null) and links (src, dst).
 
-    A host is a seed if the rules give most of its pages one verdict.  The
-    mass of each kind of seed sums to one.
+    Each host with pages that a rule decides is a seed of mass one, shared out by
+    how many of these are allowed and blocked.
     """
-    decided = [F.count_if(F.col("verdict") == v) for v in ("allow", "block")]
-    kind = F.when(2 * decided[0] > F.count("*"), "trust").when(2 * decided[1] > F.count("*"), "distrust")
-    seeds = judged.where("host <> ''").groupBy("host").agg(kind.alias("kind")).where("kind IS NOT NULL")
-    sizes = seeds.groupBy("kind").agg((1 / F.count("*")).alias("mass"))
-    seeds = seeds.join(F.broadcast(sizes), "kind").select("kind", "host", "mass")  # two rows at most
-    forward = links.select(F.lit("trust").alias("kind"), "src", "dst")
-    against = links.select(F.lit("distrust"), "dst", "src")
+    decided = judged.where("host <> '' AND verdict IS NOT NULL").groupBy("host").agg(F.avg((F.col("verdict") == "allow").cast("int")).alias("allowed"))
+    seeds = decided.select(F.expr("stack(2, 'trust', host, allowed, 'distrust', host, 1 - allowed) AS (kind, host, mass)")).where("mass > 0")
+    links = links.join(links.groupBy("src").agg(F.count("*").alias("n_out")), "src")
+    forward = links.select(F.lit("trust").alias("kind"), "src", "dst", "n_out")
+    against = links.select(F.lit("distrust"), "dst", "src", "n_out")
     ranks = propagate(seeds, forward.union(against))
     mass = {k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("mass"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")}
     return ranks.groupBy("host").agg(*mass.values())
