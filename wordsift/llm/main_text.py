@@ -2,16 +2,18 @@
 
 A page is cut into blocks at its block-level tags.  Each block is described by
 its number of words and the share of them in links, the same of its two
-neighbours, and where it stands in the page.  A decision tree trained on the
+neighbours, where it stands in the page, and whether in a tag for prose.  A decision tree trained on the
 labelled blocks below tells the article from what surrounds it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,10 +30,28 @@ ASIDE_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb b
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 MODIFIERS = set("has no with without".split())  # "has-sidebar" tells what else the page has, not what the part is
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADINGS | set("p blockquote pre figcaption caption dt dd ol".split())
+CELLS = set("li td th".split())  # prose unless they hold links, as the items of menus do
+SOURCE_HEADINGS = set("""references sources bibliography literature notes footnotes citations quellen literatur
+    einzelnachweise références sources bibliographie referencias fuentes bibliografía riferimenti fonti""".split())
+
+# End tags that authors may leave out: what a start tag ends, and the tags that it doesn't look beyond.
+ENDS_PARAGRAPH = HEADINGS | set("""address article aside blockquote details dialog div dl fieldset figcaption figure footer
+    form header hr main menu nav ol p pre search section table ul""".split())
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+    "option": ({"option"}, {"select"}),
+} | {tag: ({"p"}, {"td", "th", "caption", "button", "object"}) for tag in ENDS_PARAGRAPH}
 
 # Labelled blocks: words, share of words in links, the same of the block before and of the block after, whether the
 # block stands in a part marked as no content, whether in an article, and whether it is main text.
-LABELLED = np.array([
+IN_ANY_TAG = [
     (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0), (2, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0), (1, 1.0, 1, 1.0, 6, 0.0, 1, 0, 0),
     (8, 0.0, 1, 1.0, 9, 0.0, 1, 0, 0), (25, 0.0, 2, 1.0, 12, 0.0, 1, 0, 0), (60, 0.0, 9, 0.0, 80, 0.0, 1, 0, 0),
     (14, 0.0, 70, 0.0, 0, 0.0, 1, 0, 0), (5, 0.2, 40, 0.0, 3, 1.0, 1, 0, 0), (30, 0.1, 55, 0.0, 20, 0.0, 1, 1, 0),
@@ -39,23 +59,48 @@ LABELLED = np.array([
     (9, 0.0, 8, 0.0, 60, 0.0, 0, 1, 1), (1, 0.0, 5, 0.0, 40, 0.0, 0, 1, 1), (3, 0.0, 50, 0.0, 2, 0.0, 0, 1, 1),
     (60, 0.0, 9, 0.0, 80, 0.0, 0, 1, 1), (120, 0.1, 60, 0.0, 30, 0.0, 0, 1, 1), (18, 0.3, 70, 0.0, 14, 0.0, 0, 1, 1),
     (2, 0.0, 12, 0.0, 10, 0.0, 0, 1, 1), (6, 1.0, 80, 0.0, 70, 0.0, 0, 1, 1), (35, 0.0, 1, 1.0, 0, 0.0, 0, 1, 1),
-    (40, 0.0, 30, 0.0, 3, 1.0, 0, 1, 1), (12, 0.0, 80, 0.0, 2, 1.0, 0, 1, 1), (3, 1.0, 90, 0.0, 2, 1.0, 0, 1, 0),
-    (5, 0.6, 4, 1.0, 7, 1.0, 0, 1, 0), (2, 1.0, 3, 1.0, 1, 1.0, 0, 1, 0), (90, 0.5, 0, 0.0, 4, 1.0, 0, 1, 1),
-    (8, 1.0, 7, 1.0, 9, 1.0, 0, 1, 0), (12, 1.0, 10, 1.0, 60, 0.0, 0, 1, 0), (7, 1.0, 2, 0.0, 8, 1.0, 0, 1, 0),
-    (15, 0.9, 12, 1.0, 3, 0.0, 0, 1, 0), (4, 1.0, 5, 1.0, 0, 0.0, 0, 1, 0), (30, 0.9, 70, 0.0, 25, 0.9, 0, 1, 0),
+    (40, 0.0, 30, 0.0, 3, 1.0, 0, 1, 1), (12, 0.0, 80, 0.0, 2, 1.0, 0, 1, 1), (90, 0.5, 0, 0.0, 4, 1.0, 0, 1, 1),
     (5, 1.0, 40, 0.0, 55, 0.0, 0, 1, 1), (4, 0.5, 2, 0.0, 8, 0.0, 0, 1, 1), (6, 0.0, 5, 1.0, 4, 1.0, 0, 1, 1),
-    (110, 0.0, 95, 0.0, 130, 0.0, 1, 1, 1), (140, 0.1, 85, 0.0, 100, 0.0, 1, 0, 1), (120, 0.0, 100, 0.1, 90, 0.0, 1, 0, 1),
-    (100, 0.1, 120, 0.0, 90, 0.0, 1, 1, 1), (110, 0.9, 95, 0.0, 100, 0.0, 1, 0, 0), (120, 0.0, 3, 0.0, 4, 0.0, 1, 0, 0),
-    (8, 0.0, 3, 0.0, 100, 0.0, 1, 0, 0), (5, 0.0, 0, 0.0, 140, 0.0, 1, 0, 0), (12, 0.0, 90, 0.0, 120, 0.0, 1, 1, 0),
-    (30, 0.0, 100, 0.0, 150, 0.0, 1, 1, 0), (75, 0.0, 110, 0.0, 130, 0.0, 1, 0, 0), (3, 1.0, 3, 1.0, 80, 0.0, 0, 1, 0),
-    (5, 1.0, 6, 1.0, 50, 0.0, 0, 1, 0), (3, 1.0, 4, 1.0, 70, 0.0, 0, 0, 0), (8, 1.0, 9, 1.0, 120, 0.0, 0, 1, 0),
-    (80, 0.0, 7, 0.0, 65, 0.0, 0, 0, 1), (50, 0.0, 60, 0.0, 4, 1.0, 0, 0, 1), (65, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1), (45, 0.1, 90, 0.0, 40, 0.0, 0, 0, 1), (33, 0.0, 2, 1.0, 75, 0.0, 0, 0, 1),
+    (110, 0.0, 95, 0.0, 130, 0.0, 1, 1, 1), (140, 0.1, 85, 0.0, 100, 0.0, 1, 0, 1),
+    (120, 0.0, 100, 0.1, 90, 0.0, 1, 0, 1), (100, 0.1, 120, 0.0, 90, 0.0, 1, 1, 1),
+    (110, 0.9, 95, 0.0, 100, 0.0, 1, 0, 0), (120, 0.0, 3, 0.0, 4, 0.0, 1, 0, 0), (8, 0.0, 3, 0.0, 100, 0.0, 1, 0, 0),
+    (5, 0.0, 0, 0.0, 140, 0.0, 1, 0, 0), (12, 0.0, 90, 0.0, 120, 0.0, 1, 1, 0), (30, 0.0, 100, 0.0, 150, 0.0, 1, 1, 0),
+    (75, 0.0, 110, 0.0, 130, 0.0, 1, 0, 0), (80, 0.0, 7, 0.0, 65, 0.0, 0, 0, 1), (50, 0.0, 60, 0.0, 4, 1.0, 0, 0, 1),
+    (65, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1), (45, 0.1, 90, 0.0, 40, 0.0, 0, 0, 1), (33, 0.0, 2, 1.0, 75, 0.0, 0, 0, 1),
     (28, 0.0, 60, 0.0, 5, 0.0, 0, 0, 1), (150, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (22, 0.0, 40, 0.0, 38, 0.0, 0, 0, 1),
     (8, 0.0, 3, 1.0, 70, 0.0, 0, 0, 1), (7, 0.0, 85, 0.0, 60, 0.0, 0, 0, 1), (5, 0.0, 45, 0.0, 50, 0.0, 0, 0, 1),
-    (1, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0), (3, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (20, 0.9, 4, 1.0, 30, 0.8, 0, 0, 0),
-    (40, 0.8, 60, 0.0, 12, 1.0, 0, 0, 0), (6, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 0.0, 1, 1.0, 5, 0.0, 0, 0, 0),
-    (9, 0.0, 75, 0.0, 0, 0.0, 0, 0, 0), (5, 0.2, 60, 0.0, 2, 1.0, 0, 0, 0), (2, 0.0, 6, 0.0, 8, 0.0, 0, 0, 0),
-])
+]
+# Link lists, captions of menus and other loose text.
+IN_LOOSE_TAGS = [
+    (3, 1.0, 90, 0.0, 2, 1.0, 0, 1, 0), (5, 0.6, 4, 1.0, 7, 1.0, 0, 1, 0), (2, 1.0, 3, 1.0, 1, 1.0, 0, 1, 0),
+    (8, 1.0, 7, 1.0, 9, 1.0, 0, 1, 0), (12, 1.0, 10, 1.0, 60, 0.0, 0, 1, 0), (7, 1.0, 2, 0.0, 8, 1.0, 0, 1, 0),
+    (15, 0.9, 12, 1.0, 3, 0.0, 0, 1, 0), (4, 1.0, 5, 1.0, 0, 0.0, 0, 1, 0), (30, 0.9, 70, 0.0, 25, 0.9, 0, 1, 0),
+    (3, 1.0, 3, 1.0, 80, 0.0, 0, 1, 0), (5, 1.0, 6, 1.0, 50, 0.0, 0, 1, 0), (3, 1.0, 4, 1.0, 70, 0.0, 0, 0, 0),
+    (8, 1.0, 9, 1.0, 120, 0.0, 0, 1, 0), (1, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0), (3, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0),
+    (20, 0.9, 4, 1.0, 30, 0.8, 0, 0, 0), (40, 0.8, 60, 0.0, 12, 1.0, 0, 0, 0), (6, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0),
+    (4, 0.0, 1, 1.0, 5, 0.0, 0, 0, 0), (9, 0.0, 75, 0.0, 0, 0.0, 0, 0, 0), (5, 0.2, 60, 0.0, 2, 1.0, 0, 0, 0),
+    (2, 0.0, 6, 0.0, 8, 0.0, 0, 0, 0),
+]
+# Headings, dialogue, references and paragraphs that are one link; then menus made of paragraphs and headings.
+IN_PROSE_TAGS = [
+    (1, 0.0, 40, 0.0, 6, 1.0, 0, 1, 1), (1, 0.0, 60, 0.0, 2, 1.0, 0, 1, 1), (1, 0.0, 0, 0.0, 2, 1.0, 0, 1, 1),
+    (1, 0.0, 2, 1.0, 1, 1.0, 0, 1, 1), (1, 0.0, 5, 1.0, 3, 0.0, 0, 1, 1), (2, 0.0, 3, 1.0, 4, 1.0, 0, 1, 1),
+    (5, 1.0, 0, 0.0, 40, 0.0, 0, 1, 1), (6, 1.0, 1, 1.0, 50, 0.0, 0, 1, 1), (4, 1.0, 30, 0.0, 4, 1.0, 0, 1, 1),
+    (7, 1.0, 8, 1.0, 9, 1.0, 0, 1, 1), (1, 1.0, 2, 1.0, 1, 1.0, 0, 1, 1), (12, 1.0, 1, 0.0, 11, 1.0, 0, 1, 1),
+    (30, 0.9, 70, 0.0, 25, 0.9, 0, 1, 1), (9, 1.0, 10, 1.0, 0, 0.0, 0, 1, 1), (3, 0.0, 2, 1.0, 12, 0.0, 0, 0, 1),
+    (5, 0.0, 0, 0.0, 9, 0.0, 0, 0, 1), (4, 0.0, 5, 0.0, 6, 0.0, 0, 0, 1), (1, 0.0, 4, 0.0, 3, 0.0, 0, 0, 1),
+    (6, 0.0, 5, 0.0, 0, 0.0, 0, 0, 1), (12, 0.0, 3, 0.0, 1, 1.0, 0, 0, 1), (3, 0.0, 40, 0.0, 1, 1.0, 0, 0, 1),
+    (2, 0.0, 1, 1.0, 5, 0.0, 0, 0, 1), (6, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1), (12, 0.0, 1, 1.0, 2, 1.0, 0, 0, 1),
+    (5, 1.0, 0, 0.0, 50, 0.0, 0, 0, 1), (6, 1.0, 2, 1.0, 60, 0.0, 0, 0, 1), (5, 1.0, 40, 0.0, 60, 0.0, 0, 0, 1),
+    (1, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (1, 0.0, 6, 1.0, 2, 1.0, 0, 0, 0),
+    (1, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0), (4, 1.0, 5, 1.0, 6, 1.0, 0, 0, 0), (20, 0.9, 4, 1.0, 30, 0.8, 0, 0, 0),
+    (5, 1.0, 60, 0.0, 3, 1.0, 0, 0, 0), (2, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0),
+]
+# All of them, with whether the block stands in a tag for prose before the label.
+LABELLED = np.array(
+    [(*row[:-1], 0, row[-1]) for row in IN_ANY_TAG + IN_LOOSE_TAGS]
+    + [(*row[:-1], 1, row[-1]) for row in IN_ANY_TAG + IN_PROSE_TAGS]
+)
 
 
 @dataclass
@@ -64,6 +109,18 @@ class Block:
     link_share: float
     marked: bool
     article: bool
+    prose: bool
+
+
+class Open(NamedTuple):
+    """An open tag and what holds for the text in it."""
+
+    tag: str = ""
+    block_tag: str = ""  # the innermost one that isn't inline; items of a numbered list count as the list
+    no_text: bool = False
+    marked: bool = False  # as no content, by a tag or role
+    wrapped: bool = False  # in a part whose name tells that it is no content, or in a form
+    article: bool = False
 
 
 def names_aside(named: dict[str, str]) -> bool:
@@ -78,27 +135,31 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Tag, whether it has no text, is marked by a tag or role, is marked by a name or form, and is in an article.
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        self.open = [Open()]
         self.pieces: list[tuple[str, bool]] = []
-        self.links = 0
+        self.in_link = False
+        self.in_sources = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+            self.close_last(*ENDS.get(tag, ((), ())))
         elif tag == "br":
             self.pieces.append((" ", False))
-        self.links += tag == "a"
+        self.in_link |= tag == "a"
         if tag in VOID:
             return
-        _, no_text, marked, wrapped, article = self.open[-1]
+        _, block_tag, no_text, marked, wrapped, article = self.open[-1]
+        if tag not in INLINE and (tag, block_tag) != ("li", "ol"):
+            block_tag = tag
         named = {k: v or "" for k, v in attrs}
         marked |= tag in ASIDE_TAGS or (tag == "header" and not article) or named.get("role") in ASIDE_ROLES
         if tag in ("article", "main"):
             wrapped &= names_aside(named)  # a comment among comments, but not the article of a page with a sidebar
         elif tag not in ("html", "body"):
             wrapped |= tag == "form" or names_aside(named)
-        self.open.append((tag, no_text or tag in NO_TEXT, marked, wrapped, article or tag in ("article", "main")))
+        article |= tag in ("article", "main")
+        self.open.append(Open(tag, block_tag, no_text or tag in NO_TEXT, marked, wrapped, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -108,21 +169,31 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        elif tag == "a":
-            self.links = max(0, self.links - 1)
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
-        if at:
-            del self.open[at:]
+        self.in_link &= tag != "a"
+        self.close_last({tag})
+
+    def close_last(self, tags: Collection[str], within: Collection[str] = ()) -> None:
+        """Close the innermost open tag of these and all in it, unless one of ``within`` is met first."""
+        for at in range(len(self.open) - 1, 0, -1) if tags else ():
+            if self.open[at].tag in tags:
+                del self.open[at:]
+            elif self.open[at].tag not in within:
+                continue
+            return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
-            self.pieces.append((data, self.links > 0))
+        if not self.open[-1].no_text:
+            self.pieces.append((data, self.in_link))
 
     def end_block(self) -> None:
         if text := " ".join("".join(t for t, _ in self.pieces).split()):
+            here = self.open[-1]
             linked = sum(len(t.split()) for t, in_link in self.pieces if in_link)
-            _, _, marked, wrapped, article = self.open[-1]
-            self.blocks.append(Block(text, min(1.0, linked / len(text.split())), marked or wrapped, article))
+            link_share = min(1.0, linked / len(text.split()))
+            if here.block_tag in HEADINGS:
+                self.in_sources = text.lower().strip(" :") in SOURCE_HEADINGS
+            prose = here.block_tag in PROSE_TAGS or here.block_tag in CELLS and (link_share < 0.5 or self.in_sources)
+            self.blocks.append(Block(text, link_share, here.marked or here.wrapped, here.article, prose))
         self.pieces = []
 
 
@@ -138,7 +209,7 @@ def features(blocks: list[Block]) -> np.ndarray:
     """One row per block, in the order of the columns of ``LABELLED`` without the label."""
     own = np.array([(len(b.text.split()), b.link_share) for b in blocks]).reshape(-1, 2)
     padded = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    places = np.array([(b.marked, b.article) for b in blocks], float).reshape(-1, 2)
+    places = np.array([(b.marked, b.article, b.prose) for b in blocks], float).reshape(-1, 3)
     return np.hstack([own, padded[:-2], padded[2:], places])
 
 
