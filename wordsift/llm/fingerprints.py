@@ -90,6 +90,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     n_ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / n_ranges for i in range(1, n_ranges + 1)]
     ids = docs.agg(F.percentile_approx("doc_id", shares, 20 * n_ranges).alias("tops"), F.max("doc_id").alias("last")).first()
+    no_ids = ids["last"] is None
     tops = np.unique(np.array([*(ids["tops"] or []), ids["last"] or 0], "int64"))
 
     @F.pandas_udf("array<int>")
@@ -97,7 +98,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         """The range of each id; for the first of a range also the one that it follows."""
         known = ids.fillna(tops[0]).astype("int64").to_numpy()
         own = np.searchsorted(tops, known)
-        first = (tops[np.minimum(own, len(tops) - 1)] == known) & ids.notna().to_numpy()
+        first = (tops[np.minimum(own, len(tops) - 1)] == known) & (ids.notna().to_numpy() | no_ids)
         return pd.Series([[a, (a + 1) % len(tops)] if f else [a] for a, f in zip(own.tolist(), first)])
 
     placed = docs.select("doc_id", "text", F.posexplode(ranges("doc_id")).alias("follower", "range"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wordsift.llm.components import components
 from wordsift.llm.frames import free_name
-from wordsift.session import saved
+from wordsift.session import saved, written
 
 MOST_BITS = 4
 SMALL_GROUP = 16
@@ -143,6 +143,22 @@ def with_last(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[bool, pd.DataFr
         yield True, before
 
 
+def linked_groups(prints: DataFrame, most_bits: int) -> DataFrame:
+    """The smallest id that each fingerprint reaches over links: (fingerprint, component_id).
+
+    ``prints`` has one row for each fingerprint, with a unique ``id``; where
+    that is null, the fingerprint links nothing.
+    """
+    if not 0 <= most_bits <= MOST_BITS:
+        raise ValueError(f"at most {MOST_BITS} differing bits can be searched")
+    index = prints.where("id IS NOT NULL").select("*", F.explode(index_keys(F.col("fingerprint"))).alias("key"))
+    links = index.repartition("key").sortWithinPartitions("key", "id").mapInPandas(
+        lambda batches: links_under_keys(batches, most_bits), "a long, b long"
+    )
+    component = F.coalesce("component", "id").alias("component_id")
+    return prints.join(components(links), F.col("id") == F.col("node"), "left").select("fingerprint", component)
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
     """One row per document: doc_id, its ``fingerprint`` (signed) and ``component_id``.
 
@@ -152,26 +168,22 @@ def near_duplicates(docs: DataFrame, n_words: int = 4, most_bits: int = MOST_BIT
     A null doc_id links nothing, but gets the component of its fingerprint;
     repeated rows are kept.
     """
-    if not 0 <= most_bits <= MOST_BITS:
-        raise ValueError(f"at most {MOST_BITS} differing bits can be searched")
     prints = saved(docs.select("doc_id", simhash_of("text", n_words).alias("fingerprint")))
-    unique = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    index = unique.where("id IS NOT NULL").select("*", F.explode(index_keys(F.col("fingerprint"))).alias("key"))
-    links = index.repartition("key").sortWithinPartitions("key", "id").mapInPandas(
-        lambda batches: links_under_keys(batches, most_bits), "a long, b long"
-    )
-    reached = components(links)
-    component = F.coalesce("component", "id").alias("component_id")
-    unique = unique.join(reached, F.col("id") == F.col("node"), "left").select("fingerprint", component)
-    return prints.join(unique, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = linked_groups(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), most_bits)
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, n_words: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` without the documents that are near copies of one with a smaller doc_id.
+    """``docs`` with exactly one row of each group of near copies, that with the smallest doc_id.
 
-    Rows with a null doc_id stay, since nothing tells them apart.
+    Repeated rows and rows with a null doc_id are copies like any other; a null
+    doc_id comes last.  Null and empty texts are copies of each other.
     """
-    gone = free_name(docs, "copy_id")
-    copies = near_duplicates(docs, n_words, most_bits).where("doc_id <> component_id")
-    copies = copies.select(F.col("doc_id").alias(gone)).distinct()
-    return docs.join(copies, docs["doc_id"] == copies[gone], "left_anti")
+    row, fingerprint = free_name(docs, "row_number"), free_name(docs, "row_fingerprint")
+    # Written, so that the numbers stay the same when a lost task is run again.
+    rows = written(docs.select("*", F.monotonically_increasing_id().alias(row), simhash_of("text", n_words).alias(fingerprint)), "rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))).alias("first")
+    firsts = rows.groupBy(F.col(fingerprint).alias("fingerprint")).agg(first)
+    groups = linked_groups(firsts.select("fingerprint", F.col("first.row").alias("id")), most_bits)
+    kept = firsts.join(groups, "fingerprint").groupBy("component_id").agg(F.min("first").alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
