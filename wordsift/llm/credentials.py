@@ -3,17 +3,19 @@
 What stands after ``password =`` may be a real password or a placeholder.  The
 cost of guessing it tells them apart: the value is cut into common words,
 dates, repeats, keyboard walks and single characters such that the number of
-guesses an attacker needs for all parts is smallest.
+guesses an attacker needs for all parts is smallest.  Words cost their rank:
+first those often found in passwords, then those of the texts themselves.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -29,7 +31,7 @@ NAME = re.compile(
     r"""(?:(?:[0-9]|[_.-](?=[A-Za-z0-9])|(?<=[a-z])[A-Z]|(?<=[A-Z])[A-Z](?=[a-z]))[A-Za-z0-9_.-]*+)?"""
 )
 VALUE = re.compile(
-    r"""["']?[\x20\t]*(?:=>|[:=]|\bis\b)[\x20\t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))"""
+    r"""["']?[\x20\t]*(?:=>|[:=]|(?P<is>\bis\b))[\x20\t]*(?:"([^"\n]+)"|'([^'\n]+)'|(?P<bare>[^\s"',;]+))"""
 )
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "credential", "apikey", "api_key", "api-key", "private")
 KINDS = ("assign", "access", "hex", "guess")
@@ -52,7 +54,22 @@ DATE = re.compile(
     r"(?=((?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\2(?:0[1-9]|[12]\d|3[01])"
     r"|(?:0?[1-9]|[12]\d|3[01])([-/._]?)(?:0?[1-9]|1[0-2])\3(?:19|20)\d\d))|(?=((?:19|20)\d\d))"
 )
-LONGEST_BLOCK = 8
+# What a text gives a name to, with the sign before it: no place to learn common words from.
+GIVEN_VALUE = r"""(?:[:=]|\bis\b)[\s"']*\S+"""
+
+
+def word_ranks(docs: DataFrame, most: int = 20_000) -> dict[str, int]:
+    """Ranks of words for ``secret_spans``: ``COMMON_WORDS``, then the ``most`` words that most documents hold.
+
+    Words of 3 to 24 letters count, once a document.  What follows a colon, an
+    equals sign or "is" doesn't, so that a password copied many times stays
+    hard to guess.
+    """
+    words = F.split(F.lower(F.regexp_replace("text", GIVEN_VALUE, " ")), r"""[\s,.;!?()"']+""")
+    words = F.filter(F.array_distinct(words), lambda w: w.rlike(r"^\p{L}{3,24}$"))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    found = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    return {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *found]), 1)}
 
 
 def character_cost(character: str) -> float:
@@ -61,22 +78,46 @@ def character_cost(character: str) -> float:
     return math.log10(10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
-def parts_of(value: str) -> Iterator[tuple[int, int, float]]:
+def equal_from(value: str, a: int, b: int) -> int:
+    """How many characters from place ``a`` on equal those from the later place ``b`` on."""
+    equal, step = 0, 1
+    while step:
+        if b + equal + step <= len(value) and value.startswith(value[a + equal : a + equal + step], b + equal):
+            equal, step = equal + step, 2 * step
+        else:
+            step //= 2
+    return equal
+
+
+def repeats_in(value: str) -> Iterator[tuple[int, int, int]]:
+    """Stretches (start, end, size) that repeat a block of ``size`` characters, itself no repeat, as far as they go."""
+    back = value[::-1]
+    for size in range(1, len(value) // 2 + 1):
+        known = 0
+        for at in range(0, len(value) - size, size):  # a stretch of two blocks holds such a place and the next one
+            if at >= known and value[at] == value[at + size]:
+                known = at + equal_from(value, at, at + size)
+                start = at - equal_from(back, len(value) - at - size, len(value) - at)
+                block = value[start : start + size]
+                if known - start >= size and (block + block).find(block, 1) == size:
+                    yield start, known + size, size
+
+
+def parts_of(value: str, ranks: Mapping[str, int] = RANKS) -> Iterator[tuple[int, int, float]]:
     """Parts of the value that are cheaper to guess than their characters: (start, end, log10 of the guesses)."""
     lower = value.lower() if len(value.lower()) == len(value) else value
     plain = lower.translate(LOOKALIKES)
-    longest = max(map(len, RANKS))
+    longest = max(map(len, ranks))
     for i in range(len(value)):
         for j in range(i + 2, min(len(value), i + longest) + 1):
-            if rank := RANKS.get(lower[i:j]) or RANKS.get(plain[i:j]):
-                changed = (value[i:j] != lower[i:j]) + (lower[i:j] not in RANKS)
+            if rank := ranks.get(lower[i:j]) or ranks.get(plain[i:j]):
+                changed = (value[i:j] != lower[i:j]) + (lower[i:j] not in ranks)
                 yield i, j, math.log10(rank) + changed * math.log10(4)
-        for size in range(1, LONGEST_BLOCK + 1):
-            block, j = value[i : i + size], i + size
-            starts_run = value[i - size : i] != block or i < size
-            while starts_run and value.startswith(block, j) and len(block) == size:
-                j += size
-                yield i, j, sum(map(character_cost, block)) + math.log10((j - i) // size)
+    upto = [0.0, *accumulate(map(character_cost, value))]
+    for start, end, size in repeats_in(value):
+        for i in range(start, min(start + size, end - 2 * size + 1)):
+            for j in range(i + 2 * size, end + 1, size):
+                yield i, j, upto[i + size] - upto[i] + math.log10((j - i) // size)
     walk = 0
     for i in range(1, len(value) + 1):
         here, before = PLACES.get(lower[i : i + 1]), PLACES.get(lower[i - 1])
@@ -89,10 +130,10 @@ def parts_of(value: str) -> Iterator[tuple[int, int, float]]:
         yield *match.span(group), math.log10(36_500 if group == 1 else 100)
 
 
-def log10_guesses(value: str) -> float:
+def log10_guesses(value: str, ranks: Mapping[str, int] = RANKS) -> float:
     """The least log10 of guesses over all ways to cut ``value`` into parts."""
     ending: dict[int, list[tuple[int, float]]] = {}
-    for start, end, cost in parts_of(value):
+    for start, end, cost in parts_of(value, ranks):
         ending.setdefault(end, []).append((start, cost))
     best = [0.0]
     for end, character in enumerate(value, 1):
@@ -101,13 +142,13 @@ def log10_guesses(value: str) -> float:
     return best[-1]
 
 
-def find_secrets(text: str, least_log10: float) -> list[tuple[str, int, int, int, float | None]]:
+def find_secrets(text: str, least_log10: float, ranks: Mapping[str, int] = RANKS) -> list[tuple[str, int, int, int, float | None]]:
     """Spans (kind, start, end, start of the value, log10 of its guesses), in order of start and kind."""
     lower, found = text.lower(), []
     if any(hint in lower for hint in ASSIGN_HINTS):
         for m in ASSIGN.finditer(text):
             if len(m[1]) >= 6:
-                found.append(("assign", m.start(), m.end(), m.start(1), log10_guesses(m[1])))
+                found.append(("assign", m.start(), m.end(), m.start(1), log10_guesses(m[1], ranks)))
     if "AKIA" in text:
         found += [("access", m.start(), m.end(), m.start(), None) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), m.start(), None) for m in HEX.finditer(text)]
@@ -121,33 +162,38 @@ def find_secrets(text: str, least_log10: float) -> list[tuple[str, int, int, int
             end = start + len(value)
             if any(a <= start and end <= b for _, a, b, _, _ in known):
                 continue
-            if (cost := log10_guesses(value)) >= least_log10:
+            if m["is"] and m.lastgroup == "bare" and value.isalpha() and value[1:].islower():
+                continue  # prose: "the secret is patience"
+            if (cost := log10_guesses(value, ranks)) >= least_log10:
                 found.append(("guess", start, end, start, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secret_spans(text: str | Column, least_log10: float = 10.0) -> Column:
+def secret_spans(text: str | Column, least_log10: float = 10.0, ranks: Mapping[str, int] = RANKS) -> Column:
     """The secrets in a text column, as an array of spans in code points, ends exclusive.
 
     ``assign``, ``access`` and ``hex`` are values of known shapes; ``guess``
     are other values in a credential's place that take at least
-    10**``least_log10`` guesses.  A null text has none.
+    10**``least_log10`` guesses, where a word takes as many as its rank (see
+    ``word_ranks``).  A null text has none.
     """
 
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:
         names = ("kind", "start", "end", "value_start", "log10_guesses")
-        return pd.Series([[dict(zip(names, s)) for s in find_secrets(t, least_log10)] for t in texts.fillna("")], dtype=object)
+        return pd.Series([[dict(zip(names, s)) for s in find_secrets(t, least_log10, ranks)] for t in texts.fillna("")], dtype=object)
 
     return spans(text)
 
 
-def without_secrets(text: str | Column, mark: str = "[SECRET]", least_log10: float = 10.0) -> Column:
+def without_secrets(
+    text: str | Column, mark: str = "[SECRET]", least_log10: float = 10.0, ranks: Mapping[str, int] = RANKS
+) -> Column:
     """The text with the value of every secret replaced by ``mark``; a null text stays null."""
 
     def cleaned(text: str) -> str:
         kept, at = [], 0
-        for _, _, end, start, _ in sorted(find_secrets(text, least_log10), key=lambda s: s[3]):
+        for _, _, end, start, _ in sorted(find_secrets(text, least_log10, ranks), key=lambda s: s[3]):
             if start >= at:
                 kept += [text[at:start], mark]
             at = max(at, end)

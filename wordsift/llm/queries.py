@@ -63,7 +63,8 @@ def joined(spans: str, known: str) -> str:
 
 def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets of every document: how many of each kind, and where."""
-    docs = table(spark, sf_dir, "documents").select("doc_id", credentials.secret_spans("text").alias("found"))
+    docs = table(spark, sf_dir, "documents")
+    docs = docs.select("doc_id", credentials.secret_spans("text", ranks=credentials.word_ranks(docs)).alias("found"))
     counts = [F.expr(f"CAST(size(filter(found, s -> s.kind = '{k}')) AS BIGINT) AS n_{k}") for k in credentials.KINDS]
     return docs.select(
         "doc_id",
