@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsift.llm.credentials import without_secrets
+from wordsift.llm.credentials import without_secrets, word_ranks
 from wordsift.llm.mixing import mix_sources
 from wordsift.llm.packing import pack_documents
 from wordsift.llm.queries import SEQUENCE_TOKENS, byte_bpe, table
@@ -26,13 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """One row of each group of near copies, that with the smallest id."""
     return keep_one_of_each(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, the values of secrets replaced by a mark."""
-    masked = docs.withColumn("text", without_secrets("text"))
+    masked = docs.withColumn("text", without_secrets("text", ranks=word_ranks(docs)))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
