@@ -11,8 +11,8 @@ The lexicon side is broadcast when a count shows it is small enough; beyond
 that both sides are salted so that one hot length (most words have four or
 five letters) is spread over many tasks.
 
-Per-letter counts never explode candidates: each candidate adds its 26-bit
-letter set into 26 partial sums, which aggregate map-side before the shuffle.
+Jobs that only count candidates, or the letters they hold, do not join at all:
+see ``fitting_words``.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ from wordsift.functions.letters import (
     bit_of,
     bit_set,
     draw_text,
-    has_bit,
     letter_array_bits,
     letter_bits,
     pow2,
 )
+from wordsift.operators.fitting_words import count_fitting, words_by_length
 from wordsift.operators.state import mask_of, misses_of
 from wordsift.sources.tables import ROUND_KEY
 
@@ -68,9 +68,11 @@ class LexiconIndex:
         self.words = lexicon_features(lexicon).persist()
         self.small = fits_broadcast(self.words, broadcast_max_rows)
         self.n_salt = 1 if self.small else salt_buckets(self.words.count())
+        self.by_length = words_by_length(self.words).persist()
 
     def release(self) -> None:
         self.words.unpersist()
+        self.by_length.unpersist()
 
 
 def round_patterns(state: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -155,40 +157,26 @@ def round_candidates(state: DataFrame, lexicon: DataFrame) -> DataFrame:
     return match_patterns(pats, lexicon, True, ["p.player_id", "p.round_no", "w.word_id", "w.word"])
 
 
-def _letter_counts(ok: Column) -> Column:
-    """How many of the words that are ``ok`` hold each letter, from their letter sets ``bits``."""
-    counts = [F.sum(F.when(ok, has_bit("bits", i)).otherwise(F.lit(0))) for i in range(26)]
-    return F.array(*counts).alias("letter_counts")
+def count_candidates(patterns: DataFrame, lexicon: DataFrame | LexiconIndex) -> DataFrame:
+    """``count_fitting`` over a lexicon or a prepared index of it."""
+    by_length = lexicon.by_length if isinstance(lexicon, LexiconIndex) else words_by_length(lexicon_features(lexicon))
+    return count_fitting(patterns, by_length)
 
 
-def candidate_letter_counts(state: DataFrame, lexicon: DataFrame, with_pattern_count: bool = False) -> DataFrame:
+def candidate_letter_counts(state: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per round with a target: ``n_candidates``, ``guess_bits`` and ``letter_counts``.
 
     ``letter_counts[i]`` is the number of candidates holding letter i (A = 0).
-    With ``with_pattern_count`` the join keeps words that hold a missed letter
-    too and also returns ``n_pattern``.
     """
-    pats = round_patterns(state)
-    keep = ["p.player_id", "p.round_no", "p.guess_bits", "w.bits"]
-    m = match_patterns(pats, lexicon, not with_pattern_count, keep)
-    ok = F.col("miss_ok") if with_pattern_count else F.lit(True)
-    aggs = [
-        F.max("guess_bits").alias("guess_bits"),
-        F.count_if(ok).alias("n_candidates"),
-        _letter_counts(ok),
-    ]
-    if with_pattern_count:
-        aggs.append(F.count(F.lit(1)).alias("n_pattern"))
-    return m.groupBy(*ROUND_KEY).agg(*aggs)
+    rounds = round_patterns(state).select(*ROUND_KEY, "mask", "miss_bits", "guess_bits")
+    counts = count_candidates(rounds, lexicon).filter("n_candidates > 0").drop("n_pattern")
+    return rounds.join(counts, ["mask", "miss_bits"]).drop("mask", "miss_bits")
 
 
 def candidate_counts(rounds: DataFrame, state: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per round: pattern matches and candidates; 0 and 0 for rounds without a target."""
-    pats = round_patterns(state)
-    m = match_patterns(pats, lexicon, False, ["p.player_id", "p.round_no"])
-    counts = m.groupBy(*ROUND_KEY).agg(
-        F.count(F.lit(1)).alias("n_pattern"), F.count_if(F.col("miss_ok")).alias("n_candidates")
-    )
+    seen = round_patterns(state).select(*ROUND_KEY, "mask", "miss_bits")
+    counts = seen.join(count_candidates(seen, lexicon).drop("letter_counts"), ["mask", "miss_bits"])
     keys = rounds.select(*ROUND_KEY)
     return keys.join(counts, ROUND_KEY, "left").select(
         *ROUND_KEY,
@@ -248,14 +236,8 @@ def judge_patterns(patterns: DataFrame, lexicon: DataFrame | LexiconIndex) -> Da
     for each pattern once.  Patterns without a candidate are left out;
     ``top_letter`` is null where no untried letter is in a candidate.
     """
-    asked = patterns.select("mask", "miss_bits").distinct()
-    asked = asked.select("*", F.length("mask").alias("len"), letter_array_bits(F.split("mask", "")).alias("hit_bits"))
-    found = match_patterns(asked, lexicon, True, ["p.mask", "p.miss_bits", "p.hit_bits", "w.bits"])
-    counts = found.groupBy("mask", "miss_bits").agg(
-        F.count("*").alias("n_candidates"),
-        F.max(F.col("hit_bits").bitwiseOR(F.col("miss_bits"))).alias("guess_bits"),
-        _letter_counts(F.lit(True)),
-    )
+    counts = count_candidates(patterns, lexicon).filter("n_candidates > 0")
+    counts = counts.withColumn("guess_bits", letter_bits(F.col("mask")).bitwiseOR(F.col("miss_bits")))
     top = F.get(_ranked_letters(), F.lit(0))["letter"]
     return counts.select("mask", "miss_bits", "n_candidates", top.alias("top_letter"))
 
