@@ -40,6 +40,7 @@ def test_counts_match_plain_search_in_one_or_many_blocks(spark, tables):
 
 JOBS = {
     "candidate_counts": lambda rounds, states, lexicon: search.candidate_counts(rounds, states, lexicon),
+    "round_hints": lambda rounds, states, lexicon: search.round_hints(states, lexicon),
 }
 
 
