@@ -42,6 +42,7 @@ JOBS = {
     "candidate_counts": lambda rounds, states, lexicon: search.candidate_counts(rounds, states, lexicon),
     "round_hints": lambda rounds, states, lexicon: search.round_hints(states, lexicon),
     "top_hint_per_round": lambda rounds, states, lexicon: search.top_hint_per_round(states, lexicon),
+    "approx_candidate_counts": lambda rounds, states, lexicon: round_reports.approx_candidate_counts(states, lexicon),
 }
 
 
