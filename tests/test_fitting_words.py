@@ -43,6 +43,7 @@ JOBS = {
     "round_hints": lambda rounds, states, lexicon: search.round_hints(states, lexicon),
     "top_hint_per_round": lambda rounds, states, lexicon: search.top_hint_per_round(states, lexicon),
     "approx_candidate_counts": lambda rounds, states, lexicon: round_reports.approx_candidate_counts(states, lexicon),
+    "top_hint_accuracy": lambda rounds, states, lexicon: round_reports.top_hint_accuracy(states, lexicon),
 }
 
 
