@@ -16,11 +16,24 @@ from wordsift.session import saved
 from wordsift.sources.tables import REQUEST_KEY, distinct_requests
 
 
+REJECTS = ("not_letter", "bad_level", "unknown")
+
+
 def decoded(requests: DataFrame) -> DataFrame:
     """Distinct requests with kind, arg and reject; every other column kept."""
     return decode_requests(distinct_requests(requests))
 
 
+def judged_by_day(requests: DataFrame) -> DataFrame:
+    """Distinct requests with their ``day`` and the number of their reject reason, from 1; null if accepted.
+
+    Requests are decoded first, and only numbers are shuffled to find repeated
+    deliveries: no body, and no text that would have to be sorted.
+    """
+    reason = F.array_position(F.array(*[F.lit(r) for r in REJECTS]), F.col("reject")).alias("reason")
+    return decode_requests(requests).select(*REQUEST_KEY, day_of("ts").alias("day"), reason).dropDuplicates(REQUEST_KEY)
+
+
 def day_of(ts: str) -> F.Column:
     """UTC calendar date (the session time zone is UTC)."""
     return F.to_date(F.col(ts))
@@ -34,13 +47,13 @@ def requests_by_kind_daily(requests: DataFrame) -> DataFrame:
 
 
 def reject_reasons_daily(requests: DataFrame) -> DataFrame:
-    d = decoded(requests).filter(F.col("reject").isNotNull())
-    return d.groupBy(day_of("ts").alias("day"), "reject").agg(F.count(F.lit(1)).alias("n_requests"))
+    counts = judged_by_day(requests).filter("reason IS NOT NULL").groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n_requests"))
+    reject = F.element_at(F.array(*[F.lit(r) for r in REJECTS]), F.col("reason").cast("int"))
+    return counts.select("day", reject.alias("reject"), "n_requests")
 
 
 def daily_active_players(requests: DataFrame) -> DataFrame:
-    d = decoded(requests).filter(F.col("reject").isNull())
-    return d.groupBy(day_of("ts").alias("day")).agg(
+    return judged_by_day(requests).filter("reason IS NULL").groupBy("day").agg(
         F.count_distinct("player_id").alias("n_players"), F.count(F.lit(1)).alias("n_requests")
     )
 
