@@ -26,6 +26,7 @@ def requests(spark):
 
 EXPECTED = {
     "reject_reasons_daily": {(date(2026, 1, 5), "not_letter", 1), (date(2026, 1, 5), "bad_level", 1), (date(2026, 1, 6), "unknown", 1)},
+    "daily_active_players": {(date(2026, 1, 5), 1, 1), (date(2026, 1, 6), 2, 2)},
 }
 
 
