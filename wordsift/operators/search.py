@@ -17,6 +17,8 @@ see ``fitting_words``.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,11 +70,14 @@ class LexiconIndex:
         self.words = lexicon_features(lexicon).persist()
         self.small = fits_broadcast(self.words, broadcast_max_rows)
         self.n_salt = 1 if self.small else salt_buckets(self.words.count())
-        self.by_length = words_by_length(self.words).persist()
+
+    @cached_property
+    def by_length(self) -> DataFrame:
+        """The words as ``count_fitting`` takes them, built when first asked for."""
+        return words_by_length(self.words)
 
     def release(self) -> None:
         self.words.unpersist()
-        self.by_length.unpersist()
 
 
 def round_patterns(state: DataFrame, extra: list[str] | None = None) -> DataFrame:
