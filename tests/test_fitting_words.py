@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
-from wordsift.operators import search, state
+from wordsift.operators import fitting_words, search, state
 from wordsift.operators.fitting_words import count_fitting, words_by_length
 from wordsift.plans import round_reports
 
@@ -38,6 +39,22 @@ def test_counts_match_plain_search_in_one_or_many_blocks(spark, tables):
         assert len(found) == len(expected)
 
 
+@pytest.mark.parametrize("many", [(99999, 99999), (10, 99999), (10, 20)])
+def test_words_sorted_by_one_two_or_three_places_give_the_same_counts(monkeypatch, many):
+    monkeypatch.setattr(fitting_words, "MANY_WORDS", many)
+    monkeypatch.setattr(fitting_words, "PAIRS", 50)
+    words = [a + b + c + d for a in "BCÉ" for b in "AEI" for c in "BCD" for d in "AET"]
+    asked = [(mask, missed) for mask in ("____", "B___", "_A_A", "CE_E", "_EDT", "BABE", "ZZZZ") for missed in ("", "C", "DI", "BCT")]
+    bits = np.array([sum(1 << ord(c) - 65 for c in missed) for _, missed in asked])
+    sets = fitting_words.WordSets(fitting_words.letter_codes("".join(words), len(words)))
+    found = sets.count(fitting_words.letter_codes("".join(m for m, _ in asked), len(asked)), bits)
+    for (mask, missed), n_pattern, n_candidates, letters in zip(asked, *found):
+        fits = [w for w in words if re.fullmatch(mask.replace("_", "."), w)]
+        left = [w for w in fits if not set(w) & set(missed)]
+        assert (n_pattern, n_candidates) == (len(fits), len(left))
+        assert letters.tolist() == [sum(chr(65 + i) in w for w in left) for i in range(26)]
+
+
 JOBS = {
     "candidate_counts": lambda rounds, states, lexicon: search.candidate_counts(rounds, states, lexicon),
     "round_hints": lambda rounds, states, lexicon: search.round_hints(states, lexicon),

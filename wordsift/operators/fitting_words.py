@@ -1,9 +1,9 @@
 """Counting the words that fit what a round shows, without a row for each pair of them.
 
-The words of one length are kept as sets of bits, one bit for each word: those that
-have a letter at a place, and those that hold it anywhere.  A mask and its missed letters
-then pick out the fitting words by a few operations on whole sets, 64 words at a time.
-Rounds that show the same are counted once.
+The words of one length are sorted by the letters at up to three places, so that those with a
+mask's letters at its places lie together.  If the mask shows more letters, it is compared with these
+few words.  If not, they all fit, and may be very many: they are kept as sets of bits, one bit for each
+word, and counted 64 at a time.  Rounds that show the same are counted once.
 """
 
 from __future__ import annotations
@@ -13,70 +13,139 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordsift.functions.letters import UPPER
-
-# Words whose bit sets a task builds at a time, and the groups that the patterns of one length are dealt into.
+# Words that a task sorts at a time, and the groups that the patterns of one length are dealt into.
 BLOCK_WORDS = 1 << 22
-PARTS = 32
+PARTS = 16
+# Pairs of a pattern and a word that a task compares at a time.
+PAIRS = 1 << 20
+# From so many words on, they are sorted by the letters at two places, and at three.
+MANY_WORDS = 1 << 12, 1 << 16
+# Three letters, of 5 bits each, have so many values.
+KEYS = 1 << 15
 COUNTS = "mask string, miss_bits long, n_pattern long, n_candidates long, letter_counts array<long>"
+# Letters, of 5 bits each, that one number holds.
+PACKED = 12
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def letter_codes(text: str, n: int) -> np.ndarray:
+    """``n`` texts of one length, given one after another, as rows of codes: 1 to 26 for A to Z, 0 for all else."""
+    chars = np.frombuffer((text or " " * n).encode("utf-32-le"), "<u4").reshape(n, -1)
+    return np.where((chars >= 65) & (chars <= 90), chars - 64, 0).astype("u1")
+
+
+def packed_codes(codes: np.ndarray) -> np.ndarray:
+    """Rows of codes as few whole numbers."""
+    columns = codes.T.astype("i8")
+    starts = range(0, len(columns), PACKED)
+    return np.stack([sum(column << 5 * i for i, column in enumerate(columns[s : s + PACKED])) for s in starts])
+
+
+def key_of(columns: np.ndarray, places: list[int]) -> np.ndarray:
+    """The letters at three places as one number."""
+    a, b, c = (columns[p].astype("u2") for p in places)
+    return a << 10 | b << 5 | c
+
+
+def no_counts(n: int) -> Counts:
+    return np.zeros(n, "i8"), np.zeros(n, "i8"), np.zeros((n, 26), "i8")
 
 
 class WordSets:
-    """Upper-case words of one length as bit sets."""
-
-    def __init__(self, text: str, length: int, n_words: int):
-        """``text`` has the words one after another."""
-        chars = np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(n_words, length)
-        width = -(-n_words // 64)
-
-        def packed(found: np.ndarray) -> np.ndarray:
-            bits = np.zeros(width * 8, "u1")
-            bits[: -(-n_words // 8)] = np.packbits(found)
-            return bits.view("u8")
-
-        self.every = packed(np.ones(n_words, bool))
-        self.at_place: dict[tuple[int, str], np.ndarray] = {}
-        self.holding = np.zeros((width, 26), "u8")
-        for i, letter in enumerate(UPPER):
-            for place in range(length):
-                self.at_place[place, letter] = own = packed(chars[:, place] == ord(letter))
-                self.holding[:, i] |= own
-        self.lacking = np.ascontiguousarray(~self.holding.T)
-        self.size = {key: int(np.bitwise_count(own).sum()) for key, own in self.at_place.items()}
-
-    def count(self, mask: str, miss_bits: int) -> tuple[int, int, np.ndarray]:
-        """Words that fit the mask; those of them without a missed letter; and how many of these hold each letter."""
-        shown = sorted(((p, c) for p, c in enumerate(mask) if c != "_"), key=self.size.__getitem__)
-        fits = self.every
-        for key in shown[:2]:
-            fits = fits & self.at_place[key]
-        # Few words are left after two letters, so the rest looks only where there are some.
-        some = np.flatnonzero(fits)
-        fits = fits[some]
-        for key in shown[2:]:
-            fits &= self.at_place[key][some]
-        n_pattern = int(np.bitwise_count(fits).sum())
-        for i in range(26):
-            if miss_bits >> i & 1:
-                fits &= self.lacking[i][some]
-        left = np.flatnonzero(fits)
-        fits = fits[left]
-        letters = np.bitwise_count(self.holding[some[left]] & fits[:, None]).sum(0, dtype="i8")
-        return n_pattern, int(np.bitwise_count(fits).sum()), letters
+    """Upper-case words of one length."""
+
+    def __init__(self, codes: np.ndarray):
+        self.columns = np.ascontiguousarray(codes.T)
+        self.packed = packed_codes(codes)
+        self.bits = np.zeros(len(codes), "i4")
+        for column in self.columns:
+            self.bits |= np.array([0, *(1 << i for i in range(26))], "i4")[column]
+        # How many words have a letter at a place.
+        self.size = np.stack([np.bincount(column, minlength=27) for column in self.columns])
+
+    def count(self, masks: np.ndarray, missed: np.ndarray) -> Counts:
+        """For each mask (a row of codes) with its set of missed letters, three counts.
+
+        These are the words that fit the mask, those of them without a missed letter, and how many of these hold each letter.
+        """
+        n_pattern, n_candidates, letters = no_counts(len(masks))
+        n_shown = np.count_nonzero(masks, axis=1)
+        rare = np.where(masks > 0, self.size[np.arange(masks.shape[1]), masks], np.iinfo("i8").max)
+        # The places of the rarest letters: as many as it takes to leave few words.  If there are fewer than three, the last one is named again.
+        n_places = 1 + sum(len(self.bits) > n for n in MANY_WORDS)
+        nth = np.minimum(np.arange(3), np.clip(n_shown, 1, n_places)[:, None] - 1)
+        places = np.sort(np.take_along_axis(np.argsort(rare, axis=1, kind="stable"), nth, axis=1), axis=1)
+        kinds, kind = np.unique(np.column_stack([np.minimum(n_shown, n_places), places]), axis=0, return_inverse=True)
+        for (n, *at), rows in zip(kinds.tolist(), np.split(np.argsort(kind, kind="stable"), np.cumsum(np.bincount(kind))[:-1])):
+            key, asked = key_of(self.columns, at), key_of(masks[rows].T, at)
+            order, sizes = np.argsort(key, kind="stable"), np.bincount(key, minlength=KEYS)
+            ends = np.cumsum(sizes)
+            if n == n_places:
+                n_pattern[rows], n_candidates[rows], letters[rows] = self.compare(masks[rows], missed[rows], order, ends[asked], sizes[asked])
+                continue
+            holding = letter_sets(self.bits[order])
+            for k in np.unique(asked):
+                same = rows[asked == k]
+                start, end = (ends[k] - sizes[k], ends[k]) if n else (0, len(order))
+                n_pattern[same] = end - start
+                n_candidates[same], letters[same] = count_letters(holding, start, end, missed[same])
+        return n_pattern, n_candidates, letters
+
+    def compare(self, masks: np.ndarray, missed: np.ndarray, order: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> Counts:
+        """The counts of masks whose words are among the ``sizes`` ones that end at ``ends`` in the given order."""
+        n_pattern, n_candidates, letters = no_counts(len(masks))
+        cared, shown = packed_codes(np.where(masks > 0, 31, 0)), packed_codes(masks)
+        packed, bits = self.packed[:, order], self.bits[order]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(masks)]):
+            n = sizes[start:end]
+            row = np.repeat(np.arange(start, end), n)
+            word = np.arange(len(row)) + np.repeat(ends[start:end] - np.cumsum(n), n)
+            for own, m, p in zip(packed, cared, shown):
+                fits = own[word] & m[row] == p[row]
+                row, word = row[fits], word[fits]
+            n_pattern[start:end] = np.bincount(row - start, minlength=end - start)
+            left = bits[word] & missed[row] == 0
+            row, held = row[left] - start, bits[word[left]]
+            n_candidates[start:end] = np.bincount(row, minlength=end - start)
+            for i in range(26):
+                letters[start:end, i] = np.bincount(row[held & 1 << i != 0], minlength=end - start)
+        return n_pattern, n_candidates, letters
+
+
+def letter_sets(words: np.ndarray) -> np.ndarray:
+    """For each letter, which of the words hold it, one bit for each word."""
+    sets = np.zeros((26, -(-len(words) // 64) * 8), "u1")
+    for i in range(26):
+        sets[i, : -(-len(words) // 8)] = np.packbits(words & 1 << i != 0)
+    return sets.view("u8")
+
+
+def count_letters(holding: np.ndarray, start: int, end: int, missed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of missed letters: the words from ``start`` to ``end`` without any of them, and how many of these hold each letter."""
+    first, last = start // 64, -(-end // 64)
+    own = np.zeros((last - first) * 64, bool)
+    own[start - first * 64 : end - first * 64] = True
+    own, holding = np.packbits(own).view("u8"), holding[:, first:last]
+    n_words, letters = np.zeros(len(missed), "i8"), np.zeros((len(missed), 26), "i8")
+    for row, bits in enumerate(missed.tolist()):
+        left = own & ~np.bitwise_or.reduce(holding[[i for i in range(26) if bits >> i & 1]], axis=0)
+        n_words[row] = np.bitwise_count(left).sum()
+        letters[row] = np.bitwise_count(holding & left).sum(1)
+    return n_words, letters
 
 
 def count_group(patterns: pa.Table, words: pa.Table) -> pa.Table:
     """Counts for some patterns of one length over all words of it, one block of them after another."""
-    asked = list(zip(patterns["mask"].to_pylist(), patterns["miss_bits"].to_pylist()))
-    totals, letters = np.zeros((2, len(asked)), "i8"), np.zeros((len(asked), 26), "i8")
-    for block in words.to_pylist() if asked else ():
-        sets = WordSets(block["text"], block["len"], block["n_words"])
-        for row, (mask, missed) in enumerate(asked):
-            n_pattern, n_candidates, holding = sets.count(mask, missed)
-            totals[:, row] += n_pattern, n_candidates
-            letters[row] += holding
-    lists = pa.ListArray.from_arrays(np.arange(len(asked) + 1, dtype="i4") * 26, letters.ravel())
-    columns = [patterns["mask"].combine_chunks(), patterns["miss_bits"].combine_chunks(), *map(pa.array, totals), lists]
+    masks, missed = patterns["mask"].to_pylist(), patterns["miss_bits"].to_numpy()
+    totals = no_counts(len(masks))
+    for block in words.to_pylist() if masks else ():
+        sets = WordSets(letter_codes(block["text"], block["n_words"]))
+        for total, found in zip(totals, sets.count(letter_codes("".join(masks), len(masks)), missed)):
+            total += found
+    *numbers, letters = totals
+    lists = pa.ListArray.from_arrays(np.arange(len(masks) + 1, dtype="i4") * 26, letters.ravel())
+    columns = [patterns["mask"].combine_chunks(), patterns["miss_bits"].combine_chunks(), *map(pa.array, numbers), lists]
     return pa.table(columns, [c.split(" ")[0] for c in COUNTS.split(", ")])
 
 
