@@ -69,3 +69,17 @@ def test_log_is_shuffled_once_and_without_bodies(spark, small_dir):
     finished = assigned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in finished
     assert not any("body" in line for line in finished.splitlines() if "Exchange" in line)
+
+
+def test_a_longer_log_gets_more_tasks(spark, small_dir, monkeypatch):
+    log = read_table(spark, small_dir, "requests")
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(commands, "TASK_COMMANDS", -(-log.count() // n_tasks))
+    n_tasks = commands.tasks_for(log)
+    assert n_tasks > spark.sparkContext.defaultParallelism
+    for job in (commands.level_timeline(commands.chunked_commands(log)), commands.undo_usage(log)):
+        job.collect()
+        finished = job._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        dealt = [line for line in finished.splitlines() if "REPARTITION_BY_NUM" in line]
+        assert dealt and all(f", {n_tasks})" in line for line in dealt)
+        assert "REPARTITION_BY_COL" not in finished
