@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from wordsift.operators import batches, word_draws
+from wordsift.operators import batches, log_replay, word_draws
 
 
 @pytest.mark.parametrize("n", range(0, 70))
@@ -36,3 +36,23 @@ def test_proposals_are_not_paired_with_words(spark, mode):
     plan = drawn._jdf.queryExecution().optimizedPlan().toString()
     assert " LIKE " not in plan and "CoGroup" in plan
     assert [tuple(r) for r in drawn.collect()] == [(1, 1, 1, {"nightmare": 2, "easy": 1}[mode], 1)]
+
+
+def test_redraws_of_a_long_round_take_no_more_jobs(spark):
+    """A made-up player on the nightmare level who guesses and takes back two letters over and over."""
+    lexicon = spark.createDataFrame([(1, "cat"), (2, "cot"), (3, "dog"), (4, "pig")], "word_id long, word string")
+    context, n_jobs = spark.sparkContext, []
+    for n_turns in (1, 12):
+        sent = [("/level", '{"level":"nightmare"}'), ("/restart", None)]
+        sent += [("/letter", '{"letter":"o"}'), ("/undo", None), ("/letter", '{"letter":"i"}'), ("/undo", None)] * n_turns
+        requests = spark.createDataFrame([(1, i, None, *s) for i, s in enumerate(sent)], "player_id long, seq long, ts timestamp, path string, body string")
+        context.setJobGroup(f"redraws-{n_turns}", "")
+        [row] = [r for r in log_replay.replay_request_log(requests, lexicon).collect() if r.round_no == 1]
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(f"redraws-{n_turns}")))
+        word, n_swaps, words = row.first_word_id, 0, {1: "CAT", 2: "COT", 3: "DOG", 4: "PIG"}
+        for letter in "OI" * n_turns:
+            pool = [i for i, w in words.items() if letter not in w]
+            new = min(pool, key=lambda i: hashlib.md5(f"42:swap:1:1:{letter}:{i}".encode()).hexdigest())
+            word, n_swaps = new, n_swaps + (new != word)
+        assert (row.word_id, row.n_swaps, row.guesses) == (word, n_swaps, [])
+    assert n_jobs[0] == n_jobs[1] > 0
