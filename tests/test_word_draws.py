@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from wordsift.operators import batches, log_replay, word_draws
+from wordsift.operators import batches, log_replay, search, word_draws
 
 
 @pytest.mark.parametrize("n", range(0, 70))
@@ -56,3 +56,11 @@ def test_redraws_of_a_long_round_take_no_more_jobs(spark):
             word, n_swaps = new, n_swaps + (new != word)
         assert (row.word_id, row.n_swaps, row.guesses) == (word, n_swaps, [])
     assert n_jobs[0] == n_jobs[1] > 0
+
+
+def test_prepared_lexicon_holds_only_what_jobs_read(spark):
+    """Its columns are all computed for every word, whether a job reads them or not."""
+    index = search.LexiconIndex(spark.createDataFrame([(1, "Cat")], "word_id long, word string"))
+    assert index.words.columns == ["word_id", "word", "len", "uword", "bits"]
+    assert [tuple(r) for r in index.words.collect()] == [(1, "Cat", 3, "CAT", 1 | 1 << 2 | 1 << 19)]
+    index.release()

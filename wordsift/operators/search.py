@@ -40,22 +40,13 @@ from wordsift.sources.tables import ROUND_KEY
 
 
 def lexicon_features(lexicon: DataFrame) -> DataFrame:
-    """Lexicon rows with ``len``, upper-cased ``uword``, letter ``bits`` and packed codes."""
+    """Lexicon rows with ``len``, upper-cased ``uword`` and letter ``bits``."""
     return lexicon.select(
         "word_id",
         "word",
         F.length("word").alias("len"),
         ascii_upper(F.col("word")).alias("uword"),
         letter_bits(F.col("word")).alias("bits"),
-        _letters_of(letter_bits(F.col("word"))).alias("letters"),
-    )
-
-
-def _letters_of(bits: Column) -> Column:
-    """The upper-case letters of a 26-bit set, in alphabet order."""
-    return F.filter(
-        F.array(*[F.when(bits.bitwiseAND(1 << i) != 0, F.lit(c)) for i, c in enumerate(UPPER)]),
-        lambda x: x.isNotNull(),
     )
 
 
