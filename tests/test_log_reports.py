@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
+from wordsift.operators import commands
 from wordsift.plans import log_reports
 
 
@@ -35,3 +36,30 @@ def test_repeated_deliveries_are_found_without_shuffling_bodies(requests, name):
     report = getattr(log_reports, name)(requests)
     assert {tuple(r) for r in report.collect()} == EXPECTED[name]
     assert "first(body" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+# Bodies made up for the test, with the argument and the reject reason of a guess.
+BODIES = {
+    '{"letter":"e"}': ("E", None),
+    ' { "letter" : "e" }\r\n': ("E", None),
+    '{"letter":"\\u0065"}': ("E", None),
+    '{"by":1,"letter":"e"}': ("E", None),
+    '{"letter":"a","letter":"e"}': ("E", None),
+    '{"letter":"sTart"}': (None, None),
+    '{"letter":"start "}': ("start ", "not_letter"),
+    '{"letter":"e"}{}': (None, "not_letter"),
+    '{"letter":"e"}\x0b': (None, "not_letter"),
+    '{"letter":5}': (None, "not_letter"),
+    '{"level":"easy"}': (None, "not_letter"),
+    "": (None, "not_letter"),
+    None: (None, "not_letter"),
+}
+
+
+def test_rejected_commands_are_found_without_parsing_bodies_many_times(spark):
+    log = spark.createDataFrame([("/letter", b) for b in BODIES], "path string, body string")
+    decoded = commands.decode_requests(log)
+    assert {r.body: (r.arg, r.reject) for r in decoded.collect()} == BODIES
+    rejected = decoded.filter("reject IS NOT NULL").select("body", "reject")
+    assert {r.body: r.reject for r in rejected.collect()} == {b: reject for b, (_, reject) in BODIES.items() if reject}
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 30

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsift.functions.json import strict_json
-from wordsift.functions.letters import ascii_lower, ascii_upper, is_one_ascii_letter, md5_prefix_int, draw_text
+from wordsift.functions.letters import ascii_lower, ascii_upper, md5_prefix_int, draw_text
 from wordsift.operators.round_fold import fold_rounds
 from wordsift.sources.tables import ROUND_KEY
 
@@ -38,43 +38,50 @@ def _json_string_field(v: Column, field: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def _is_plain(body: str, field: str) -> Column:
+    """The text is a JSON object with this field only, and its value a short ASCII string without escapes.
+
+    Such a value is what stands between the third and the fourth quotation mark.
+    """
+    return F.col(body).rlike(rf'^[ \t\n\r]*\{{[ \t\n\r]*"{field}"[ \t\n\r]*:[ \t\n\r]*"[ !#-\[\]-~]{{0,99}}"[ \t\n\r]*\}}[ \t\n\r]*\z')
+
+
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Type each request as a command with ``kind``, ``arg`` and ``reject``.
 
     Paths must match exactly.  ``/letter`` carries a start when its letter is
     'start' in any ASCII case.  A guess must be one ASCII letter and is
     upper-cased; a level must be one of the three exact names.  Other columns
-    of the input are kept.
+    of the input are kept.  Only bodies that a command needs are read, and only
+    those that are not plain go through the JSON parser.
     """
-    path = F.col("path")
-    requests = requests.withColumn("_v", strict_json("body"))
-    letter = _json_string_field(F.col("_v"), "letter")
-    level = _json_string_field(F.col("_v"), "level")
-    is_start_letter = F.coalesce(ascii_lower(letter) == "start", F.lit(False))
+    path, value = F.col("path"), F.col("_value")
+    plain = F.when(path == "/letter", _is_plain("body", "letter")).when(path == "/level", _is_plain("body", "level"))
+    requests = requests.withColumn("_plain", plain)
+    requests = requests.withColumn("_v", F.when(~F.col("_plain"), strict_json("body")))
+    requests = requests.withColumn(
+        "_value",
+        F.when(F.col("_plain"), F.split_part("body", F.lit('"'), F.lit(4)))
+        .when(path == "/letter", _json_string_field(F.col("_v"), "letter"))
+        .when(path == "/level", _json_string_field(F.col("_v"), "level")),
+    )
     kind = (
         F.when(path == "/restart", "start")
         .when(path == "/undo", "undo")
         .when(path == "/level", "level")
-        .when((path == "/letter") & is_start_letter, "start")
+        .when((path == "/letter") & F.coalesce(ascii_lower(value) == "start", F.lit(False)), "start")
         .when(path == "/letter", "guess")
         .otherwise("unknown")
     )
-    out = requests.withColumn("kind", kind)
-    arg_raw = F.when(F.col("kind") == "guess", letter).when(F.col("kind") == "level", level)
-    guess_ok = is_one_ascii_letter(arg_raw)
+    # A filter on this column is computed from the body again, so it names the value once for each path.
     reject = (
-        F.when((F.col("kind") == "guess") & ~guess_ok, "not_letter")
-        .when((F.col("kind") == "level") & ~F.coalesce(arg_raw.isin(*LEVELS), F.lit(False)), "bad_level")
-        .when(F.col("kind") == "unknown", "unknown")
-    )
-    return (
-        out.withColumn("reject", reject)
-        .withColumn(
-            "arg",
-            F.when((F.col("kind") == "guess") & F.col("reject").isNull(), ascii_upper(arg_raw)).otherwise(arg_raw),
-        )
-        .drop("_v")
+        F.when(path == "/letter", F.when(~F.coalesce(value.rlike(r"^([A-Za-z]|[Ss][Tt][Aa][Rr][Tt])\z"), F.lit(False)), "not_letter"))
+        .when(path == "/level", F.when(~F.coalesce(value.isin(*LEVELS), F.lit(False)), "bad_level"))
+        .when(~F.coalesce(path.isin("/restart", "/undo"), F.lit(False)), "unknown")
     )
+    out = requests.withColumns({"kind": kind, "reject": reject})
+    arg = F.when((F.col("kind") == "guess") & F.col("reject").isNull(), ascii_upper(value)).when(F.col("kind").isin("guess", "level"), value)
+    return out.withColumn("arg", arg).drop("_plain", "_v", "_value")
 
 
 def tasks_for(requests: DataFrame) -> int:
