@@ -38,6 +38,11 @@ def test_repeated_deliveries_are_found_without_shuffling_bodies(requests, name):
     assert "first(body" not in report._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_longer_logs_are_judged_in_more_tasks(requests, monkeypatch):
+    monkeypatch.setattr(commands, "TASK_COMMANDS", 1)
+    assert log_reports.judged_by_day(requests).rdd.getNumPartitions() == requests.count()
+
+
 # Bodies made up for the test, with the argument and the reject reason of a guess.
 BODIES = {
     '{"letter":"e"}': ("E", None),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordsift.operators.commands import chunked_commands, decode_requests, scan_commands
+from wordsift.operators.commands import chunked_commands, decode_requests, scan_commands, tasks_for
 from wordsift.session import saved
 from wordsift.sources.tables import REQUEST_KEY, distinct_requests
 
@@ -28,10 +28,12 @@ def judged_by_day(requests: DataFrame) -> DataFrame:
     """Distinct requests with their ``day`` and the number of their reject reason, from 1; null if accepted.
 
     Requests are decoded first, and only numbers are shuffled to find repeated
-    deliveries: no body, and no text that would have to be sorted.
+    deliveries: no body, and no text that would have to be sorted.  A longer log
+    gets more tasks, not larger ones.
     """
     reason = F.array_position(F.array(*[F.lit(r) for r in REJECTS]), F.col("reject")).alias("reason")
-    return decode_requests(requests).select(*REQUEST_KEY, day_of("ts").alias("day"), reason).dropDuplicates(REQUEST_KEY)
+    judged = decode_requests(requests).select(*REQUEST_KEY, day_of("ts").alias("day"), reason)
+    return judged.repartition(tasks_for(requests), *REQUEST_KEY).dropDuplicates(REQUEST_KEY)
 
 
 def day_of(ts: str) -> F.Column:
